@@ -41,8 +41,7 @@ DEFAULT_CHUNK_SECONDS = 3600
 # Untimed plays of one user are spread over this many hash slices.
 UNTIMED_SLICES = 64
 
-_UK, _UN, _SEC, _CHUNK, _LOCAL = "_user_key", "_user_null", "_sec", "_chunk", "_local_session"
-_HELPERS = [_UK, _UN, _SEC, _CHUNK, _LOCAL]
+_UK, _UN, _SEC, _CHUNK, _GAP, _LOCAL = "_user_key", "_user_null", "_sec", "_chunk", "_gap", "_local_session"
 
 
 @dataclass(frozen=True)
@@ -85,101 +84,122 @@ def _keyed(plays: DataFrame, spec: SessionSpec) -> DataFrame:
     )
 
 
-def _local_sessions(keyed: DataFrame, spec: SessionSpec) -> DataFrame:
-    """Number the session starts inside each (user, chunk); 0 for the chunk's first session."""
+def _local_sessions(keyed: DataFrame, spec: SessionSpec, gaps: list[int] | None = None) -> DataFrame:
+    """Number the session starts inside each (user, chunk); 0 for the chunk's first session.
+
+    With several ``gaps`` (minutes) one sort serves them all: each gap gets its own running
+    count and the rows are fanned out to one copy per gap, tagged ``_gap``.
+    """
+    gaps = gaps or [spec.gap_minutes]
     by_chunk = Window.partitionBy(_UK, _UN, _CHUNK).orderBy(_SEC)
     running = by_chunk.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    gap = F.col(_SEC) - F.lag(_SEC).over(by_chunk)
-    inner_start = F.when(gap > spec.gap_seconds, 1).otherwise(0)
-    return keyed.withColumn("_inner_start", inner_start).withColumn(
-        _LOCAL, F.sum("_inner_start").over(running).cast("long")
-    ).drop("_inner_start")
+    step = F.col(_SEC) - F.lag(_SEC).over(by_chunk)
+    out = keyed.withColumn("_step", step)
+    for i, g in enumerate(gaps):
+        out = out.withColumn(f"_l{i}", F.sum(F.when(F.col("_step") > g * 60, 1).otherwise(0)).over(running))
+    per_gap = F.array(
+        *[F.struct(F.lit(g).alias(_GAP), F.col(f"_l{i}").cast("long").alias(_LOCAL)) for i, g in enumerate(gaps)]
+    )
+    return out.withColumn("_per_gap", F.explode(per_gap)).select(
+        *keyed.columns, F.col(f"_per_gap.{_GAP}").alias(_GAP), F.col(f"_per_gap.{_LOCAL}").alias(_LOCAL)
+    )
 
 
-def _pieces(local: DataFrame) -> DataFrame:
-    """One row per (user, chunk, local session): rows and first/last second.
+def _pieces(local: DataFrame, time_col: str) -> DataFrame:
+    """One row per (user, chunk, gap, local session): rows, first/last second and exact time.
 
     Grouping keys extend the window's partitioning, so this runs in the window's tasks.
     """
-    return local.groupBy(_UK, _UN, _CHUNK, _LOCAL).agg(
-        F.count(F.lit(1)).alias("_rows"), F.min(_SEC).alias("_first"), F.max(_SEC).alias("_last")
+    return local.groupBy(_UK, _UN, _CHUNK, _GAP, _LOCAL).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.min(_SEC).alias("_first"),
+        F.max(_SEC).alias("_last"),
+        F.min(time_col).alias("_first_time"),
+        F.max(time_col).alias("_last_time"),
     )
 
 
-def _chunk_bases(pieces: DataFrame, spec: SessionSpec) -> DataFrame:
-    """Per (user, chunk): the global session id of the chunk's first local session."""
-    chunks = pieces.groupBy(_UK, _UN, _CHUNK).agg(
+def _chunk_bases(pieces: DataFrame) -> DataFrame:
+    """Per (user, chunk, gap): the global session id of the chunk's first local session."""
+    chunks = pieces.groupBy(_UK, _UN, _CHUNK, _GAP).agg(
         F.min("_first").alias("_first"),
         F.max("_last").alias("_last"),
         F.max(_LOCAL).alias("_inner"),
         F.sum("_rows").alias("_rows"),
     )
-    per_user = Window.partitionBy(_UK, _UN)
+    per_user = Window.partitionBy(_UK, _UN, _GAP)
     in_order = per_user.orderBy(_CHUNK)
     cumulative = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     untimed = F.col(_CHUNK) < 0
     prev_last = F.lag("_last").over(in_order)
     opens = (
         F.when(untimed, 0)
-        .when(prev_last.isNull() | (F.col("_first") - prev_last > spec.gap_seconds), 1)
+        .when(prev_last.isNull() | (F.col("_first") - prev_last > F.col(_GAP) * 60), 1)
         .otherwise(0)
     )
     untimed_rows = F.sum(F.when(untimed, F.col("_rows")).otherwise(0)).over(per_user)
     inner = F.when(untimed, 0).otherwise(F.col("_inner"))
+    base = untimed_rows + F.sum(F.col("_opens") + F.col("_inner_n")).over(cumulative) - F.col("_inner_n")
     return (
         chunks.withColumn("_opens", opens)
         .withColumn("_inner_n", inner)
-        .withColumn(
-            "_base",
-            (untimed_rows + F.sum(F.col("_opens") + F.col("_inner_n")).over(cumulative) - F.col("_inner_n")).cast(
-                "long"
-            ),
-        )
-        .select(_UK, _UN, _CHUNK, "_base")
+        .withColumn("_base", base.cast("long"))
+        .select(_UK, _UN, _CHUNK, _GAP, "_base")
     )
 
 
 def sessionize(plays: DataFrame, spec: SessionSpec = SessionSpec()) -> DataFrame:
     """Add ``session_id`` (bigint) to every play; all rows and columns are kept."""
     local = _local_sessions(_keyed(plays, spec), spec)
-    bases = _chunk_bases(_pieces(local), spec)
+    bases = _chunk_bases(_pieces(local, spec.time))
     return (
-        local.join(bases, [_UK, _UN, _CHUNK], "inner")
+        local.join(bases, [_UK, _UN, _CHUNK, _GAP], "inner")
         .withColumn("session_id", (F.col("_base") + F.col(_LOCAL)).cast("long"))
         .select(*plays.columns, "session_id")
     )
 
 
-def session_bounds(plays: DataFrame, spec: SessionSpec = SessionSpec()) -> DataFrame:
-    """One row per session: ``user_id, session_id, track_count, first_sec, last_sec``.
-
-    ``first_sec``/``last_sec`` are whole epoch seconds (NULL for the untimed session). Rows are
-    reduced to one per (user, chunk, local session) right after the window, in the same tasks,
-    so the plays are shuffled once. Untimed plays are spread by a hash of all the columns of
-    ``plays``, so pass the columns that tell plays apart (at least the title), not only the
-    user and the time.
-    """
-    pieces = _pieces(_local_sessions(_keyed(plays, spec), spec))
-    bases = _chunk_bases(pieces, spec)
+def _bounds(plays: DataFrame, spec: SessionSpec, gaps: list[int] | None) -> DataFrame:
+    pieces = _pieces(_local_sessions(_keyed(plays, spec), spec, gaps), spec.time)
+    bases = _chunk_bases(pieces)
     return (
-        pieces.join(bases, [_UK, _UN, _CHUNK], "inner")
+        pieces.join(bases, [_UK, _UN, _CHUNK, _GAP], "inner")
         .withColumn("session_id", (F.col("_base") + F.col(_LOCAL)).cast("long"))
-        .groupBy(_UK, _UN, "session_id")
+        .groupBy(_UK, _UN, _GAP, "session_id")
         .agg(
             F.sum("_rows").cast("long").alias("track_count"),
             F.min("_first").alias("first_sec"),
             F.max("_last").alias("last_sec"),
+            F.min("_first_time").alias("first_time"),
+            F.max("_last_time").alias("last_time"),
         )
-        .select(
-            user_of(F.col(_UK), F.col(_UN)).alias(spec.user),
-            "session_id",
-            "track_count",
-            "first_sec",
-            "last_sec",
-        )
+        .withColumn(spec.user, user_of(F.col(_UK), F.col(_UN)))
     )
 
 
+_BOUND_COLS = ["session_id", "track_count", "first_sec", "last_sec", "first_time", "last_time"]
+
+
+def session_bounds(plays: DataFrame, spec: SessionSpec = SessionSpec()) -> DataFrame:
+    """One row per session: ``user_id, session_id, track_count, first_sec, last_sec, first_time, last_time``.
+
+    ``first_sec``/``last_sec`` are whole epoch seconds and ``first_time``/``last_time`` the exact
+    least and greatest play times (all NULL for the untimed session). Rows are reduced to one
+    per (user, chunk, local session) right after the window, in the same tasks, so the plays
+    are shuffled once. Untimed plays are spread by a hash of all the columns of ``plays``, so
+    pass the columns that tell plays apart (at least the title), not only the user and time.
+    """
+    return _bounds(plays, spec, None).select(spec.user, *_BOUND_COLS)
+
+
+def session_bounds_by_gap(plays: DataFrame, gaps: list[int], spec: SessionSpec = SessionSpec()) -> DataFrame:
+    """``session_bounds`` for several gaps at once, with a ``gap_minutes`` column.
+
+    The plays are shuffled and sorted once; every gap reuses that order.
+    """
+    return _bounds(plays, spec, list(gaps)).select(F.col(_GAP).cast("int").alias("gap_minutes"), spec.user, *_BOUND_COLS)
+
+
 def session_sizes(plays: DataFrame, spec: SessionSpec = SessionSpec()) -> DataFrame:
     """``user_id, session_id, track_count``: plays per session, repeats included."""
     return session_bounds(plays, spec).select(spec.user, "session_id", "track_count")

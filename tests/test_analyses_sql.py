@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cadenza.plans import play_analyses, session_analyses, session_patterns
+from cadenza.plans import play_analyses, quality, session_analyses, session_patterns
 from tests.support import assert_same, duck
 
 # (module, analysis, rows come in a defined order)
@@ -55,3 +55,13 @@ def test_matches_reference_sql(spark, request, module, name, ordered, which):
     folder = request.getfixturevalue(which)
     df = getattr(module, name)(spark, folder)
     assert_same(df, duck(folder), getattr(module, name.upper() + "_SQL"), ordered=ordered)
+
+
+QUALITY = ["validate_listen_contract", "listener_profile_audit", "quarantine_bad_listens", "stage_listens_by_day",
+           "idle_gap_histogram", "ragged_line_audit"]
+
+
+@pytest.mark.parametrize("name", QUALITY)
+def test_quality_matches_reference_sql(spark, odd, name):
+    df = getattr(quality, name)(spark, odd)
+    assert_same(df, duck(odd), getattr(quality, name.upper() + "_SQL"))

@@ -18,7 +18,7 @@ CHECKPOINT_EVERY = 10
 def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
-    rel_tol: float = 1e-6,
+    rel_tol: float = 1e-5,
     max_iter: int = 300,
     partitions: int | None = None,
 ) -> DataFrame:

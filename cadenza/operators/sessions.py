@@ -205,18 +205,30 @@ def session_sizes(plays: DataFrame, spec: SessionSpec = SessionSpec()) -> DataFr
     return session_bounds(plays, spec).select(spec.user, "session_id", "track_count")
 
 
+# Most sessions ``plays_in_sessions`` accepts; it is meant for top-k selections.
+MAX_SELECTED_SESSIONS = 100_000
+
+
 def plays_in_sessions(plays: DataFrame, sessions: DataFrame, spec: SessionSpec = SessionSpec()) -> DataFrame:
     """The plays that fall in the given sessions, found by time bounds instead of a re-sessionising.
 
     ``sessions`` carries ``user_id, session_id, first_sec, last_sec`` (and anything else, which
     is attached to the plays). A user's sessions never overlap in whole seconds, so a play
     belongs to the session whose bounds hold its second; untimed plays belong to the untimed
-    session. NULL-user sessions match nothing. The sessions side must be small: callers pass a
-    top-k, whose size is bounded by k, and it is broadcast.
+    session. NULL-user sessions match nothing.
+
+    The sessions are a top-k selection: they are computed once, checked to hold at most
+    ``MAX_SELECTED_SESSIONS`` rows, and broadcast. Their users also become an ``IN`` filter that
+    reaches the Parquet scan, so only those users' plays are read on and parsed.
     """
-    sec = epoch_seconds(spec.time)
-    s = sessions.where(F.col(spec.user).isNotNull()).withColumnRenamed(spec.user, "_s_user")
-    p = plays.withColumn(_SEC, sec)
+    spark = plays.sparkSession
+    chosen = sessions.where(F.col(spec.user).isNotNull()).limit(MAX_SELECTED_SESSIONS + 1).collect()
+    if len(chosen) > MAX_SELECTED_SESSIONS:
+        raise ValueError(f"more than {MAX_SELECTED_SESSIONS} sessions selected; select fewer")
+    schema = sessions.schema
+    s = spark.createDataFrame(chosen, schema).withColumnRenamed(spec.user, "_s_user")
+    users = sorted({r[spec.user] for r in chosen})
+    p = plays.where(F.col(spec.user).isin(users)).withColumn(_SEC, epoch_seconds(spec.time))
     cond = (F.col(spec.user) == F.col("_s_user")) & (
         F.col(_SEC).between(F.col("first_sec"), F.col("last_sec"))
         | (F.col(_SEC).isNull() & F.col("first_sec").isNull())

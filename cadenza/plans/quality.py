@@ -147,6 +147,7 @@ def stage_by_day(plays: DataFrame, path: str) -> None:
     (
         staged.hint("rebalance", "play_date")
         .write.mode("overwrite")
+        .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("play_date")
         .parquet(path)

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import pytest
 
-from cadenza.plans import play_analyses, quality, session_analyses, session_patterns
+from cadenza.plans import basics, play_analyses, quality, session_analyses, session_patterns
 from tests.support import assert_same, duck
 
 # (module, analysis, rows come in a defined order)
 CASES = [
+    (basics, "session_gaps", False),
+    (basics, "table_preview", True),
+    (basics, "top_tracks", True),
+    (basics, "track_counts_report", False),
     (session_analyses, "longest_session_per_user", False),
     (session_analyses, "session_size_histogram", False),
     (session_analyses, "session_gap_sweep", False),

@@ -17,6 +17,7 @@ def _plays(spark, rows):
     return with_play_time(spark.createDataFrame(full, PLAYS_SCHEMA))
 
 
+# Made-up plays for the tests: gap boundaries, fractional seconds and a zone offset.
 GAPS = [
     ("u1", "2009-05-04T10:00:00Z", "A"),
     ("u1", "2009-05-04T10:20:00Z", "B"),
@@ -29,6 +30,7 @@ GAPS = [
     ("u3", "2009-05-05T02:05:00+02:00", "D"),
 ]
 
+# Made-up plays: a NULL user, untimed and junk times, a missing title, one repeated instant.
 NULLS = [
     (None, "2009-05-04T10:00:00Z", "X"),
     (None, "2009-05-04T10:01:00Z", "X"),

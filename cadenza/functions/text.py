@@ -6,24 +6,25 @@ Callers apply it to distinct titles (after a grouped count), never to every play
 
 from __future__ import annotations
 
-import unicodedata
-
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _key(s: str | None) -> str | None:
-    if s is None:
-        return None
-    return unicodedata.normalize("NFC", s).strip().lower()
+def _title_key_udf():
+    # Built in a closure and importing what it needs inside, so the worker receives the code
+    # itself and does not need this package on its path.
+    def title_keys(names: pd.Series) -> pd.Series:
+        import unicodedata
+
+        return names.map(lambda s: unicodedata.normalize("NFC", s).strip().lower(), na_action="ignore")
+
+    return F.pandas_udf(title_keys, T.StringType())
 
 
-@F.pandas_udf(T.StringType())
-def title_key(names: pd.Series) -> pd.Series:
-    """NFC form, outer white space removed, lower-cased: equal keys differ only cosmetically."""
-    return names.map(_key, na_action="ignore")
+# NFC form, outer white space removed, lower-cased: equal keys differ only cosmetically.
+title_key = _title_key_udf()
 
 
 def trim_space(c: Column) -> Column:

@@ -283,7 +283,8 @@ def unheard_popular_tracks(spark: SparkSession, folder: str) -> DataFrame:
     (user, title) pairs, never users x titles. The global ranking is broadcast after a size
     check (one row per distinct title); above the limit it is joined by rank with a shuffle.
     """
-    plays = read_table(spark, folder, "listens").where(F.col("track_name").isNotNull())
+    log = read_table(spark, folder, "listens")
+    plays = log.where(F.col("track_name").isNotNull())
     pop = plays.groupBy("track_name").agg(_count().alias("plays"))
     n_titles = pop.count()
     ranked = pop.select(
@@ -292,7 +293,8 @@ def unheard_popular_tracks(spark: SparkSession, folder: str) -> DataFrame:
         F.row_number().over(_popularity_order()).alias("g"),
     )
     heard = plays.where(F.col("user_id").isNotNull()).select("user_id", "track_name").distinct()
-    depth = heard.groupBy("user_id").agg(_count().alias("d"))
+    # Every listener counts, also one whose plays all lack a title (d = 0).
+    depth = log.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.countDistinct("track_name").alias("d"))
     wanted = depth.select("user_id", F.explode(F.sequence(F.lit(1), F.least(F.col("d") + 10, F.lit(n_titles)))).alias("g"))
     board = F.broadcast(ranked) if n_titles <= UNHEARD_BROADCAST_ROWS else ranked
     cands = wanted.join(board, "g").join(heard, ["user_id", "track_name"], "left_anti")

@@ -151,9 +151,11 @@ def _chunk_bases(pieces: DataFrame) -> DataFrame:
 def sessionize(plays: DataFrame, spec: SessionSpec = SessionSpec()) -> DataFrame:
     """Add ``session_id`` (bigint) to every play; all rows and columns are kept."""
     local = _local_sessions(_keyed(plays, spec), spec)
-    bases = _chunk_bases(_pieces(local, spec.time))
+    # One gap: join on exactly the window's partitioning, so the plays are not shuffled again
+    # when the bases are too large to broadcast.
+    bases = _chunk_bases(_pieces(local, spec.time)).drop(_GAP)
     return (
-        local.join(bases, [_UK, _UN, _CHUNK, _GAP], "inner")
+        local.join(bases, [_UK, _UN, _CHUNK], "inner")
         .withColumn("session_id", (F.col("_base") + F.col(_LOCAL)).cast("long"))
         .select(*plays.columns, "session_id")
     )
@@ -162,8 +164,11 @@ def sessionize(plays: DataFrame, spec: SessionSpec = SessionSpec()) -> DataFrame
 def _bounds(plays: DataFrame, spec: SessionSpec, gaps: list[int] | None) -> DataFrame:
     pieces = _pieces(_local_sessions(_keyed(plays, spec), spec, gaps), spec.time)
     bases = _chunk_bases(pieces)
+    keys = [_UK, _UN, _CHUNK, _GAP]
+    if not gaps or len(gaps) == 1:
+        bases, keys = bases.drop(_GAP), [_UK, _UN, _CHUNK]
     return (
-        pieces.join(bases, [_UK, _UN, _CHUNK, _GAP], "inner")
+        pieces.join(bases, keys, "inner")
         .withColumn("session_id", (F.col("_base") + F.col(_LOCAL)).cast("long"))
         .groupBy(_UK, _UN, _GAP, "session_id")
         .agg(

@@ -33,3 +33,13 @@ def test_flagship_selects_plays_with_a_pushed_user_filter_and_a_broadcast(spark,
     assert re.search(r"PushedFilters: \[[^\]]*In\(user_id", plan)
     for schema in re.findall(r"ReadSchema: (struct<[^>]*>)", plan):
         assert "artist_id" not in schema and "track_id" not in schema
+
+
+def test_sessionize_joins_back_without_reshuffling_the_plays(spark, sf0001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _executed(session_analyses.sessionize_listens(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert not re.search(r"hashpartitioning\(_user_key#\d+, _user_null#\d+, _chunk#\d+L, _gap", plan)

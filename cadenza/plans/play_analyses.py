@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.functions.ranking import asc, desc, top_k_per_group
@@ -287,11 +287,12 @@ def unheard_popular_tracks(spark: SparkSession, folder: str) -> DataFrame:
     plays = log.where(F.col("track_name").isNotNull())
     pop = plays.groupBy("track_name").agg(_count().alias("plays"))
     n_titles = pop.count()
-    ranked = pop.select(
-        "track_name",
-        "plays",
-        F.row_number().over(_popularity_order()).alias("g"),
-    )
+    # Global ranks from a range-partitioned sort: each partition is numbered after the counts
+    # of the partitions before it, so no task holds every title. The order is total (count,
+    # then title), so a recomputed partition gets the same numbers.
+    in_order = pop.orderBy(F.col("plays").desc(), F.col("track_name").asc())
+    numbered = in_order.rdd.zipWithIndex().map(lambda p: (p[0][0], p[0][1], p[1] + 1))
+    ranked = spark.createDataFrame(numbered, "track_name string, plays bigint, g bigint")
     heard = plays.where(F.col("user_id").isNotNull()).select("user_id", "track_name").distinct()
     # Every listener counts, also one whose plays all lack a title (d = 0).
     depth = log.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.countDistinct("track_name").alias("d"))
@@ -302,11 +303,6 @@ def unheard_popular_tracks(spark: SparkSession, folder: str) -> DataFrame:
     return top.select("user_id", F.col("rank").cast("int"), "track_name", "plays")
 
 
-def _popularity_order() -> Window:
-    # The global title ranking: a range-partitioned sort over one row per distinct title.
-    return Window.orderBy(F.col("plays").desc(), F.col("track_name").asc())
-
-
 # --- calendar ---------------------------------------------------------------------------------
 
 DAILY_ACTIVE_LISTENERS_SQL = (

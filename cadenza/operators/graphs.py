@@ -79,28 +79,38 @@ def pagerank(
     return x.select("node", (F.col("x") / F.lit(total)).alias("score"))
 
 
-def connected_components(edges: DataFrame, vertices: DataFrame, max_iter: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     """Label every vertex with the least vertex id of its connected component.
 
-    ``edges`` has ``a, b`` (undirected), ``vertices`` has ``v``. Min-label propagation over the
-    edge list: each round a vertex takes the least label among itself and its neighbours, until
-    no label changes. Rounds are bounded by the graph's diameter.
+    ``edges`` has ``a, b`` (undirected; NULL ends and self-links are ignored), ``vertices`` has
+    ``v``. Returns ``v, label``. Each round hangs every vertex below the least vertex it knows
+    (first over its larger neighbours, then over its smaller ones), which contracts long paths
+    to stars in a number of rounds that grows with the logarithm of their length. It runs until
+    a round changes nothing, so no component is ever returned unfinished. Minima are
+    pre-aggregated and the joins are plain equi-joins, so adaptive execution can split a hub.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    both = both.checkpoint()
-    labels = vertices.select("v", F.col("v").alias("label")).distinct().checkpoint()
-    for _ in range(max_iter):
-        offered = both.join(labels.withColumnRenamed("v", "b"), "b").groupBy("a").agg(F.min("label").alias("offer"))
-        new_labels = labels.join(offered.withColumnRenamed("a", "v"), "v", "left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label")
-        )
-        new_labels = new_labels.checkpoint()
-        changed = new_labels.join(labels.withColumnRenamed("label", "old"), "v").where(
-            F.col("label") != F.col("old")
-        ).count()
-        labels = new_labels
-        if changed == 0:
+    checkpoint_root(edges.sparkSession)
+    links = (
+        edges.where(F.col("a") != F.col("b"))
+        .select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+        .distinct()
+        .checkpoint()
+    )
+    state = _fingerprint(links)
+    while True:
+        both = links.union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        outward = both.join(least, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        outward = outward.distinct()
+        least = outward.groupBy("u").agg(F.min("v").alias("m"))
+        inward = outward.join(least, "u").where(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = inward.union(least.select("u", F.col("m").alias("v"))).distinct().checkpoint()
+        before, state = state, _fingerprint(links)
+        if state == before:
             break
-    return labels
+    roots = links.select(F.col("u").alias("v"), F.col("v").alias("root"))
+    return vertices.select("v").distinct().join(roots, "v", "left").select("v", F.coalesce("root", "v").alias("label"))
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count("*"), F.expr("bit_xor(xxhash64(u, v))")).first())

@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cadenza.llm.words import hash_strings, slices, split_words
 from cadenza.workspace import checkpoint_root, run_folder
@@ -123,7 +124,7 @@ def repeated_runs(lines: DataFrame, min_words: int) -> DataFrame:
     return runs.join(intervals.drop("times"), ["n", "head", "tail"]).where(~F.col("place").eqNullSafe(F.col("first"))).select("doc", "from", "to")
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(T.StringType())
 def _without(text: pa.Array, cuts: pa.Array) -> pa.Array:
     out = []
     for value, spans in zip(text, cuts, strict=True):

@@ -10,7 +10,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import line_runs, near_duplicates, packing, pivot_search, token_files, vector_duplicates
+from cadenza.llm import (
+    disclosure,
+    line_runs,
+    near_duplicates,
+    packing,
+    pivot_search,
+    secret_ledger,
+    token_files,
+    vector_duplicates,
+)
 from cadenza.llm.shipping import ship_package
 from cadenza.workspace import run_folder
 
@@ -36,6 +45,28 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.read_token_files(spark, out).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
 
 
+def _digest(found: DataFrame, kinds: list[str]) -> DataFrame:
+    """Per document the number of findings of each kind, a checksum of these and all findings as text."""
+    text = lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))
+    joined = lambda findings: F.array_join(F.transform(findings, text), ",")
+    some = lambda names: F.filter("findings", lambda x: x["kind"].isin(names))
+    base = some(kinds)
+    counts = [F.size(some([kind])).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("findings")).alias("spans"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, access keys and long hexadecimal strings in all documents, scanned with a new ledger."""
+    found = secret_ledger.find_secrets(_table(spark, folder, "documents").select("doc_id", "text"), run_folder(spark, "secret_ledger"))
+    return _digest(found, [x.name for x in secret_ledger.RULES])
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Mail and network addresses, card and phone numbers in all documents, and words that disclose them."""
+    found = disclosure.find_disclosures(_table(spark, folder, "documents").select("doc_id", "text"))
+    return _digest(found, list(disclosure.KINDS))
+
+
 def nearest_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth vector, the 20 others with the largest integer inner product."""
     return pivot_search.top_products(pivot_search.quantised(_table(spark, folder, "embeddings")), k=20, every=20)

@@ -14,8 +14,10 @@ from cadenza.llm import (
     disclosure,
     line_runs,
     near_duplicates,
+    ordinal_quality,
     packing,
     pivot_search,
+    raking,
     secret_ledger,
     token_files,
     vector_duplicates,
@@ -31,7 +33,7 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -41,7 +43,7 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     ``start`` counts the tokens of all documents before it, by ascending ``doc_id``.
     """
     out = run_folder(spark, "token_files")
-    token_files.write_token_files(_table(spark, folder, "documents"), out, _tokenizer("word_bpe_49k.json"), END_ID)
+    token_files.write_token_files(_table(spark, folder, "documents"), out, tokenizer("word_bpe_49k.json"), END_ID)
     return token_files.read_token_files(spark, out).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
 
 
@@ -72,6 +74,24 @@ def nearest_by_product(spark: SparkSession, folder: str) -> DataFrame:
     return pivot_search.top_products(pivot_search.quantised(_table(spark, folder, "embeddings")), k=20, every=20)
 
 
+def graded(spark: SparkSession, folder: str, docs: DataFrame) -> DataFrame:
+    """Grade 0: toxic, 1: of low quality, 2: good. Learned from the table of labels."""
+    grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    model = ordinal_quality.fit_model(docs, _table(spark, folder, "labels").select("doc_id", grade.alias("grade")), grades=3)
+    return ordinal_quality.grade_documents(docs, model, least=2)
+
+
+def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grade of every document, the probability that it is good, and whether to keep it."""
+    return graded(spark, folder, _table(spark, folder, "documents")).select("doc_id", "expected_grade", "p_grade", "kept")
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents to train on so that sources, languages and topics get softened shares."""
+    mixed = raking.mix(_table(spark, folder, "documents"))
+    return mixed.select("doc_id", "source", "lang", "topic", "n_tokens", "probability", "selected")
+
+
 def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the runs of 50 words or more that an earlier document already has."""
     return line_runs.remove_repeated_lines(_table(spark, folder, "documents"))
@@ -89,5 +109,5 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens."""
-    packed = packing.pack(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"), END_ID, capacity=1024)
+    packed = packing.pack(_table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), END_ID, capacity=1024)
     return packed.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")

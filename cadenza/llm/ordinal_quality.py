@@ -21,8 +21,8 @@ from pyspark.sql import types as T
 from cadenza.llm.words import hash_strings, slices, split_words
 
 WEIGHTS = 1 << 18
-#: Graded documents the model is fitted on, chosen by a hash of their ids; about 30 MB of text.
-FITTED = 8_000
+#: Graded documents the model is fitted on, chosen by a hash of their ids; about 20 MB of text.
+FITTED = 6_000
 STEPS, RATE, SHRINK = 100, 0.05, 1e-4
 #: Features of fewer fitted documents get no weight, so that no document is learned by heart.
 LEAST_DOCUMENTS = 5
@@ -69,7 +69,7 @@ def fit(place: np.ndarray, n: np.ndarray, grade: np.ndarray, grades: int) -> Ord
     """Maximum likelihood with shrunken weights, by gradient steps over all rows (Adam)."""
     owner = np.repeat(np.arange(len(n)), n)
     common = np.bincount(place, minlength=WEIGHTS)[place] >= LEAST_DOCUMENTS
-    owner, place = owner[common], place[common]
+    owner, place = owner[common], place[common].astype(np.int64)
     size = WEIGHTS + grades - 1
     # The first threshold, then the logarithms of the gaps between thresholds, keep them in order.
     x, first, second = np.zeros(size), np.zeros(size), np.zeros(size)

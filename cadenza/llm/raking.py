@@ -39,7 +39,10 @@ def word_sketches(texts: pa.Array) -> np.ndarray:
 
 def topic_centres(docs: DataFrame, topics: int = TOPICS) -> np.ndarray:
     """Centres of ``topics`` clusters (spherical k-means) of at most CLUSTERED documents with text."""
-    sample = docs.where(F.length("text") > 0).select("text", F.xxhash64("text").alias("h")).orderBy("h", "text").limit(CLUSTERED)
+    hashed = docs.where(F.length("text") > 0).select("text", F.xxhash64("doc_id", "text").alias("h"))
+    # First the hashes alone are ordered, so that few texts travel.
+    last = hashed.select("h").orderBy("h").limit(CLUSTERED).agg(F.max("h")).first()[0]
+    sample = hashed.where(F.col("h") <= F.lit(last)).orderBy("h", "text").limit(CLUSTERED)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cadenza.llm.tokenizing import encoder
+from cadenza.llm.tokenizing import TEXT_BYTES, encoder
 from cadenza.llm.words import slices
 from cadenza.workspace import run_folder
 
@@ -133,7 +133,7 @@ def pieces_of(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> Da
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
-        for batch in slices(batches):
+        for batch in slices(batches, TEXT_BYTES):
             tokens, n = encoder(tokenizer).encode(batch.column("text"), end_id)
             pieces = -(-n // capacity)
             doc = np.repeat(np.arange(len(n)), pieces)

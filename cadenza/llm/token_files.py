@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cadenza.llm.tokenizing import encoder
+from cadenza.llm.tokenizing import TEXT_BYTES, encoder
 from cadenza.llm.words import slices
 
 #: Stands for a missing document id in the files.
@@ -51,7 +51,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         store.create_dir(path, recursive=True)
         ids, lengths = [], []
         with store.open_output_stream(f"{path}/{name}.ids") as out:
-            for batch in slices(batches):
+            for batch in slices(batches, TEXT_BYTES):
                 tokens, n = encoder(tokenizer).encode(batch.column("text"), end_id)
                 if len(tokens) and int(tokens.max()) >> bits:
                     raise ValueError(f"a token id needs more than {bits} bits")

@@ -8,6 +8,7 @@ every distinct segment once and puts the ids together by lookup.
 from __future__ import annotations
 
 import os
+from array import array
 from functools import cache
 
 import numpy as np
@@ -15,8 +16,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: The memory of encoded segments is emptied once it holds more entries than this.
-REMEMBERED = 150_000
+#: Larger slices of text hold fewer distinct segments for their size.
+TEXT_BYTES = 4 << 20
+#: The memory of encoded segments is emptied once it holds more entries than this, about 100 MB.
+REMEMBERED = 500_000
 #: A space between white space, or after white space at the end: texts that have one are encoded whole.
 UNCUTTABLE = r"[\x00-\x20\x7f-\x{a0}\pZ]\x20([\x00-\x20\x7f-\x{a0}\pZ]|$)"
 
@@ -32,7 +35,7 @@ class SegmentEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per task
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, each text closed by ``end_id``, and the number of ids of each text.
@@ -53,33 +56,33 @@ class SegmentEncoder:
         plain = coded.dictionary.take(pa.array(keys // 2)).to_pylist()
         pieces = self._segments([" " + x if k & 1 else x for x, k in zip(plain, keys.tolist(), strict=True)])
         closing = len(pieces)
-        pieces.append(np.array([end_id], np.uint32))
+        pieces.append(_packed([end_id]))
         for i in np.flatnonzero(whole):
-            pieces.append(np.array(self.tokenizer.encode(texts[int(i)].as_py(), add_special_tokens=False).ids, np.uint32))
+            pieces.append(_packed(self.tokenizer.encode(texts[int(i)].as_py(), add_special_tokens=False).ids))
         # The order of pieces: a text's segments (for an uncuttable text: the whole), then the end.
         ends = np.cumsum(parts)
         codes[ends[whole] - 1] = closing + 1 + np.arange(whole.sum())
         codes = np.insert(codes, ends, closing)
         owner = np.repeat(np.arange(len(parts)), parts + 1)
-        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
         starts = np.cumsum(lengths) - lengths
         n = lengths[codes]
         at = np.arange(n.sum()) + np.repeat(starts[codes] - (np.cumsum(n) - n), n)
-        return np.concatenate(pieces)[at], np.bincount(owner, weights=n, minlength=len(parts)).astype(np.int64)
+        return np.frombuffer(b"".join(pieces), np.uint32)[at], np.bincount(owner, weights=n, minlength=len(parts)).astype(np.int64)
 
-    def _segments(self, segments: list[str]) -> list[np.ndarray]:
+    def _segments(self, segments: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = [x for x in segments if x not in self.known]
-        if new:
-            found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, np.uint32)
-            words = np.array(found.word_ids, np.int64)
-            cuts = np.searchsorted(words, np.arange(len(new) + 1))
-            self.known.update((x, ids[a:b]) for x, a, b in zip(new, cuts.tolist(), cuts[1:].tolist(), strict=False))
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update((x, _packed(y.ids)) for x, y in zip(new, found, strict=True))
         return [self.known[x] for x in segments]
 
 
+def _packed(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
+
+
 @cache
 def encoder(path: str) -> SegmentEncoder:
     """This process's encoder for a tokenizer file."""

@@ -75,6 +75,8 @@ def pagerank(
             last = x
             if change < rel_tol:
                 break
+    else:
+        raise RuntimeError(f"no stable ranks after {max_iter} rounds")
     total = x.agg(F.sum("x")).first()[0]
     return x.select("node", (F.col("x") / F.lit(total)).alias("score"))
 

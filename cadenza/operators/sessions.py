@@ -40,6 +40,8 @@ DEFAULT_GAP_MINUTES = 20
 DEFAULT_CHUNK_SECONDS = 3600
 # Untimed plays of one user are spread over this many hash slices.
 UNTIMED_SLICES = 64
+# Chunk numbers of untimed plays lie below this, and so below those of any time before 1970 too.
+UNTIMED = -(1 << 60)
 
 _UK, _UN, _SEC, _CHUNK, _GAP, _LOCAL = "_user_key", "_user_null", "_sec", "_chunk", "_gap", "_local_session"
 
@@ -73,14 +75,14 @@ def _keyed(plays: DataFrame, spec: SessionSpec) -> DataFrame:
     user = F.col(spec.user)
     sec = epoch_seconds(spec.time)
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in plays.columns]), F.lit(UNTIMED_SLICES))
-    chunk = F.when(sec.isNotNull(), F.floor(sec / F.lit(spec.chunk_seconds))).otherwise(-1 - salt)
+    chunk = F.when(sec.isNotNull(), F.floor(sec / F.lit(spec.chunk_seconds))).otherwise(F.lit(UNTIMED) - salt)
     # All three keys are non-nullable, so the optimizer infers no extra filter on one side of
     # the join back and the two uses of the shuffled plays share one exchange.
     return (
         plays.withColumn(_SEC, sec)
         .withColumn(_UK, F.coalesce(user, F.lit("")))
         .withColumn(_UN, F.coalesce(user.isNull(), F.lit(True)))
-        .withColumn(_CHUNK, F.coalesce(chunk.cast("long"), F.lit(-1).cast("long")))
+        .withColumn(_CHUNK, F.coalesce(chunk.cast("long"), F.lit(UNTIMED)))
     )
 
 
@@ -130,7 +132,7 @@ def _chunk_bases(pieces: DataFrame) -> DataFrame:
     per_user = Window.partitionBy(_UK, _UN, _GAP)
     in_order = per_user.orderBy(_CHUNK)
     cumulative = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    untimed = F.col(_CHUNK) < 0
+    untimed = F.col(_CHUNK) <= UNTIMED
     prev_last = F.lag("_last").over(in_order)
     opens = (
         F.when(untimed, 0)
@@ -210,7 +212,7 @@ def session_sizes(plays: DataFrame, spec: SessionSpec = SessionSpec()) -> DataFr
     return session_bounds(plays, spec).select(spec.user, "session_id", "track_count")
 
 
-# Most sessions ``plays_in_sessions`` accepts; it is meant for top-k selections.
+# Up to this number, selected sessions are broadcast and their users filter the scan.
 MAX_SELECTED_SESSIONS = 100_000
 
 
@@ -222,20 +224,21 @@ def plays_in_sessions(plays: DataFrame, sessions: DataFrame, spec: SessionSpec =
     belongs to the session whose bounds hold its second; untimed plays belong to the untimed
     session. NULL-user sessions match nothing.
 
-    The sessions are a top-k selection: they are computed once, checked to hold at most
-    ``MAX_SELECTED_SESSIONS`` rows, and broadcast. Their users also become an ``IN`` filter that
-    reaches the Parquet scan, so only those users' plays are read on and parsed.
+    A selection of at most ``MAX_SELECTED_SESSIONS`` is computed once and broadcast. Its users also
+    become an ``IN`` filter that reaches the Parquet scan, so only those users' plays are read on and
+    parsed. A larger selection is joined by user with a shuffle.
     """
     spark = plays.sparkSession
     chosen = sessions.where(F.col(spec.user).isNotNull()).limit(MAX_SELECTED_SESSIONS + 1).collect()
     if len(chosen) > MAX_SELECTED_SESSIONS:
-        raise ValueError(f"more than {MAX_SELECTED_SESSIONS} sessions selected; select fewer")
-    schema = sessions.schema
-    s = spark.createDataFrame(chosen, schema).withColumnRenamed(spec.user, "_s_user")
-    users = sorted({r[spec.user] for r in chosen})
-    p = plays.where(F.col(spec.user).isin(users)).withColumn(_SEC, epoch_seconds(spec.time))
+        s = sessions.withColumnRenamed(spec.user, "_s_user")
+        p = plays.withColumn(_SEC, epoch_seconds(spec.time))
+    else:
+        s = F.broadcast(spark.createDataFrame(chosen, sessions.schema).withColumnRenamed(spec.user, "_s_user"))
+        users = sorted({r[spec.user] for r in chosen})
+        p = plays.where(F.col(spec.user).isin(users)).withColumn(_SEC, epoch_seconds(spec.time))
     cond = (F.col(spec.user) == F.col("_s_user")) & (
         F.col(_SEC).between(F.col("first_sec"), F.col("last_sec"))
         | (F.col(_SEC).isNull() & F.col("first_sec").isNull())
     )
-    return p.join(F.broadcast(s), cond, "inner").drop("_s_user", _SEC)
+    return p.join(s, cond, "inner").drop("_s_user", _SEC)

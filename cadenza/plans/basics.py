@@ -93,8 +93,8 @@ _COUNTS_SCHEMA = T.StructType([T.StructField("track_name", T.StringType()), T.St
 
 
 def track_counts_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Plays per title exported as one TAB-separated report file, returned as read back."""
+    """Plays per title exported as a TAB-separated report, written in parallel and returned as read back."""
     path = run_folder(spark, "track_counts_report")
     counts = item_counts(read_table(spark, folder, "listens"), ["track_name"]).orderBy(desc("count"), asc("track_name"))
-    write_tsv_report(counts, path)
+    write_tsv_report(counts, path, one_file=False)
     return read_tsv_report(spark, path, _COUNTS_SCHEMA)

@@ -24,7 +24,7 @@ _DEDUPED = """deduped AS (
         FROM listen_feed) WHERE rn = 1
 ), timely AS (
   SELECT * FROM deduped WHERE played_at IS NOT NULL
-    AND floor((epoch_us(first_arrived_at) - epoch_us(played_at)) / 1000000) <= 86400
+    AND epoch_us(first_arrived_at) - epoch_us(played_at) <= 86400000000
 )"""
 
 
@@ -57,7 +57,7 @@ STREAM_LATE_PLAYS_SQL = (
     + """
 SELECT play_uid, user_id, played_at, first_arrived_at,
        CAST(floor((epoch_us(first_arrived_at) - epoch_us(played_at)) / 1000000) AS BIGINT) AS delay_s
-FROM deduped WHERE played_at IS NOT NULL AND floor((epoch_us(first_arrived_at) - epoch_us(played_at)) / 1000000) > 86400"""
+FROM deduped WHERE played_at IS NOT NULL AND epoch_us(first_arrived_at) - epoch_us(played_at) > 86400000000"""
 )
 
 

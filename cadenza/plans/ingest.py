@@ -14,6 +14,7 @@ from cadenza.operators.sessions import with_play_time
 from cadenza.plans.quality import field_count, line_body
 from cadenza.sources.tables import PLAYS_COLUMNS, PLAYS_SCHEMA, write_parquet
 from cadenza.sources.tsv import TSV_OPTIONS, read_tsv, read_tsv_report, write_tsv_report
+from cadenza.streaming.feed import ANY_AGE
 
 HEADER_LINE = "\t".join(PLAYS_COLUMNS)
 REPORT_SCHEMA = T.StructType([T.StructField("track_name", T.StringType()), T.StructField("count", T.LongType())])
@@ -117,6 +118,7 @@ def start_increment(spark: SparkSession, source: str, staged: str, checkpoint: s
         spark.readStream.schema(PLAYS_SCHEMA)
         .options(**TSV_OPTIONS)
         .option("maxFilesPerTrigger", str(files_per_batch))
+        .option("maxFileAge", ANY_AGE)
         .option("recursiveFileLookup", "true")
         .csv(source)
         .select(relative_name(F.col("_metadata.file_path"), source).alias("file_name"), *PLAYS_COLUMNS)

@@ -23,15 +23,15 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType = PLAYS_SCHEMA
     return reader.options(**options).csv(path)
 
 
-def write_tsv_report(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with exactly one uncompressed TAB-separated part file with a header.
+def write_tsv_report(df: DataFrame, path: str, one_file: bool = True) -> None:
+    """Replace ``path`` with uncompressed TAB-separated part files with a header: exactly one by default.
 
     Spark's writer trims values, writes NULL as an empty field and an empty string as two
-    double quotes, and quotes a value holding a TAB or a double quote. Meant for small
-    results (one task writes the file).
+    double quotes, and quotes a value holding a TAB or a double quote. One file is meant for
+    small results, as one task writes it; set ``one_file`` to false for results of any size.
     """
     (
-        df.coalesce(1)
+        (df.coalesce(1) if one_file else df)
         .write.mode("overwrite")
         .option("sep", "\t")
         .option("header", "true")

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadenza.functions.time import epoch_seconds
+from cadenza.workspace import read_if_written
 
 FEED_SCHEMA = T.StructType(
     [
@@ -45,6 +46,8 @@ FEED_SCHEMA = T.StructType(
 CONTENT = ["user_id", "played_at", "artist_id", "artist_name", "track_id", "track_name"]
 POSITION = ["feed_partition", "feed_offset"]
 LATE_AFTER_SECONDS = 24 * 3600
+# Files count as new whatever their modification time; by default a stream skips those a week older than the newest.
+ANY_AGE = "36500d"
 TABLES = ["positions", "plays", "late", "hourly", "quarters", "active"]
 
 
@@ -74,17 +77,15 @@ def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -
     return (
         spark.readStream.schema(FEED_SCHEMA)
         .option("maxFilesPerTrigger", str(files_per_batch))
+        .option("maxFileAge", ANY_AGE)
         .parquet(source_path(path))
     )
 
 
 def _stored_before(spark: SparkSession, path: str, batch_id: int, cols: list[str]) -> DataFrame | None:
     """Key columns of what earlier batches stored, or None before the first write."""
-    try:
-        stored = spark.read.parquet(path)
-    except Exception:  # no batch has written this table yet
-        return None
-    return stored.where(F.col("batch") < batch_id).select(*cols)
+    stored = read_if_written(spark, path)
+    return None if stored is None else stored.where(F.col("batch") < batch_id).select(*cols)
 
 
 def earliest_deliveries(records: DataFrame) -> DataFrame:
@@ -95,15 +96,23 @@ def earliest_deliveries(records: DataFrame) -> DataFrame:
     )
 
 
+def _delay_micros() -> F.Column:
+    return F.unix_micros("first_arrived_at") - F.unix_micros("played_at")
+
+
 def delay_seconds() -> F.Column:
     """Whole seconds from played_at to first_arrived_at, rounded down."""
-    micros = F.unix_micros("first_arrived_at") - F.unix_micros("played_at")
-    return F.floor(micros / F.lit(1_000_000))
+    return F.floor(_delay_micros() / F.lit(1_000_000))
+
+
+def is_late() -> F.Column:
+    """Whether more than a day, to the microsecond, lies between the play and its arrival."""
+    return _delay_micros() > LATE_AFTER_SECONDS * 1_000_000
 
 
 def on_time(plays: DataFrame) -> DataFrame:
     """Timed plays that reached the feed at most a day after they happened."""
-    return plays.where(F.col("played_at").isNotNull() & (delay_seconds() <= LATE_AFTER_SECONDS))
+    return plays.where(F.col("played_at").isNotNull() & ~is_late())
 
 
 def _bucket(seconds: int) -> F.Column:
@@ -130,7 +139,7 @@ def process_batch(store: FeedStore, batch: DataFrame, batch_id: int) -> None:
     plays.write.mode("overwrite").parquet(plays_path)
     accepted = spark.read.parquet(plays_path).persist()
 
-    late = accepted.where(F.col("played_at").isNotNull() & (delay_seconds() > LATE_AFTER_SECONDS))
+    late = accepted.where(F.col("played_at").isNotNull() & is_late())
     late.select("play_uid", "user_id", "played_at", "first_arrived_at", delay_seconds().alias("delay_s")).write.mode(
         "overwrite"
     ).parquet(f"{store.table('late')}/batch={batch_id}")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.streaming.feed import CONTENT, read_feed_stream
+from cadenza.workspace import is_complete, read_if_written
 
 BUCKETS = 64
 
@@ -40,26 +41,23 @@ def merge_deliveries(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def _read_store(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # the store has not been written yet
-        return None
-
-
 def upsert_batch(store_path: str, batch: DataFrame, batch_id: int) -> None:
-    """Apply one batch of feed records to the store at ``store_path``."""
+    """Apply one batch of feed records to the store at ``store_path``.
+
+    The new content of all buckets that the batch touches is written beside the store first. A run
+    that broke off while buckets were being replaced takes it from there when it is repeated, and
+    does not merge with a store that lacks some of them.
+    """
     spark = batch.sparkSession
-    incoming = deliveries_by_play(batch).persist()
-    stored = _read_store(spark, store_path)
-    if stored is not None:
-        touched = incoming.select("bucket").distinct()
-        current = stored.join(F.broadcast(touched), "bucket", "left_semi")
-        merged = merge_deliveries(current, incoming)
-    else:
-        merged = incoming
     staging = f"{store_path}_staging/batch={batch_id}"
-    merged.write.mode("overwrite").parquet(staging)
+    if not is_complete(spark, staging):
+        incoming = deliveries_by_play(batch).persist()
+        merged, stored = incoming, read_if_written(spark, store_path)
+        if stored is not None:
+            touched = incoming.select("bucket").distinct()
+            merged = merge_deliveries(stored.join(F.broadcast(touched), "bucket", "left_semi"), incoming)
+        merged.write.mode("overwrite").parquet(staging)
+        incoming.unpersist()
     (
         spark.read.parquet(staging)
         .write.mode("overwrite")
@@ -67,7 +65,6 @@ def upsert_batch(store_path: str, batch: DataFrame, batch_id: int) -> None:
         .partitionBy("bucket")
         .parquet(store_path)
     )
-    incoming.unpersist()
 
 
 def run_store_job(spark: SparkSession, source: str, store_path: str, checkpoint: str, files_per_batch: int = 1) -> None:

@@ -10,6 +10,8 @@ from tests.support import assert_same, duck
 # (module, analysis, rows come in a defined order)
 CASES = [
     (basics, "session_gaps", False),
+    (basics, "session_steps", False),
+    (basics, "plays_in_top_sessions", False),
     (basics, "table_preview", True),
     (basics, "top_tracks", True),
     (basics, "track_counts_report", False),

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 #: Larger slices of text hold fewer distinct segments for their size.
 TEXT_BYTES = 4 << 20
-#: The memory of encoded segments is emptied once it holds more entries than this, about 100 MB.
+#: After so many new entries, about 100 MB, encoded segments that were not used since the last time are forgotten.
 REMEMBERED = 500_000
 #: A space between white space, or after white space at the end: texts that have one are encoded whole.
 UNCUTTABLE = r"[\x00-\x20\x7f-\x{a0}\pZ]\x20([\x00-\x20\x7f-\x{a0}\pZ]|$)"
@@ -36,6 +36,7 @@ class SegmentEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, each text closed by ``end_id``, and the number of ids of each text.
@@ -72,8 +73,10 @@ class SegmentEncoder:
 
     def _segments(self, segments: list[str]) -> list[bytes]:
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [x for x in segments if x not in self.known]
+            self.older, self.known = self.known, {}
+        again = [x for x in segments if x not in self.known]
+        self.known.update((x, self.older[x]) for x in again if x in self.older)
+        new = [x for x in again if x not in self.known]
         found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         self.known.update((x, _packed(y.ids)) for x, y in zip(new, found, strict=True))
         return [self.known[x] for x in segments]

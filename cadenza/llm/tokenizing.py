@@ -18,8 +18,8 @@ from tokenizers import Tokenizer
 
 #: Larger slices of text hold fewer distinct segments for their size.
 TEXT_BYTES = 4 << 20
-#: After so many new entries, about 100 MB, encoded segments that were not used since the last time are forgotten.
-REMEMBERED = 500_000
+#: After so many new entries, about 40 MB, encoded segments that were not used since the last time are forgotten.
+REMEMBERED = 200_000
 #: A space between white space, or after white space at the end: texts that have one are encoded whole.
 UNCUTTABLE = r"[\x00-\x20\x7f-\x{a0}\pZ]\x20([\x00-\x20\x7f-\x{a0}\pZ]|$)"
 

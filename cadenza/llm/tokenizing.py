@@ -8,8 +8,8 @@ every distinct segment once and puts the ids together by lookup.
 from __future__ import annotations
 
 import os
-from array import array
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +18,8 @@ from tokenizers import Tokenizer
 
 #: Larger slices of text hold fewer distinct segments for their size.
 TEXT_BYTES = 4 << 20
-#: After so many new entries, about 40 MB, encoded segments that were not used since the last time are forgotten.
-REMEMBERED = 200_000
+#: So many encoded segments are remembered, about 100 MB; then the half used least is forgotten.
+REMEMBERED = 400_000
 #: A space between white space, or after white space at the end: texts that have one are encoded whole.
 UNCUTTABLE = r"[\x00-\x20\x7f-\x{a0}\pZ]\x20([\x00-\x20\x7f-\x{a0}\pZ]|$)"
 
@@ -35,8 +35,10 @@ class SegmentEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per task
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        # The ids of the segment at place p are ids[starts[p] : starts[p + 1]].
+        self.places: dict[str, int] = {}
+        self.ids, self.starts = np.empty(0, np.uint32), np.zeros(1, np.int64)
+        self.uses = np.empty(0, np.int32)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, each text closed by ``end_id``, and the number of ids of each text.
@@ -47,43 +49,59 @@ class SegmentEncoder:
         whole = pc.match_substring_regex(texts, UNCUTTABLE).to_numpy(zero_copy_only=False)
         lists = pc.split_pattern(pc.if_else(pa.array(whole), "", texts), " ")
         parts = pc.list_value_length(lists).to_numpy(zero_copy_only=False).astype(np.int64)
+        ends = np.cumsum(parts)
         coded = lists.flatten().dictionary_encode()
-        codes = coded.indices.to_numpy().astype(np.int64)
         # Every segment but a text's first one begins with the space it was cut at.
-        first = np.zeros(len(codes), bool)
-        first[np.cumsum(parts) - parts] = True
-        key = codes * 2 + ~first
-        keys, codes = np.unique(key, return_inverse=True)
-        plain = coded.dictionary.take(pa.array(keys // 2)).to_pylist()
-        pieces = self._segments([" " + x if k & 1 else x for x, k in zip(plain, keys.tolist(), strict=True)])
-        closing = len(pieces)
-        pieces.append(_packed([end_id]))
-        for i in np.flatnonzero(whole):
-            pieces.append(_packed(self.tokenizer.encode(texts[int(i)].as_py(), add_special_tokens=False).ids))
-        # The order of pieces: a text's segments (for an uncuttable text: the whole), then the end.
-        ends = np.cumsum(parts)
-        codes[ends[whole] - 1] = closing + 1 + np.arange(whole.sum())
-        codes = np.insert(codes, ends, closing)
-        owner = np.repeat(np.arange(len(parts)), parts + 1)
-        lengths = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
-        starts = np.cumsum(lengths) - lengths
-        n = lengths[codes]
-        at = np.arange(n.sum()) + np.repeat(starts[codes] - (np.cumsum(n) - n), n)
-        return np.frombuffer(b"".join(pieces), np.uint32)[at], np.bincount(owner, weights=n, minlength=len(parts)).astype(np.int64)
-
-    def _segments(self, segments: list[str]) -> list[bytes]:
-        if len(self.known) > REMEMBERED:
-            self.older, self.known = self.known, {}
-        again = [x for x in segments if x not in self.known]
-        self.known.update((x, self.older[x]) for x in again if x in self.older)
-        new = [x for x in again if x not in self.known]
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((x, _packed(y.ids)) for x, y in zip(new, found, strict=True))
-        return [self.known[x] for x in segments]
-
-
-def _packed(ids: list[int]) -> bytes:
-    return array("I", ids).tobytes()
+        keys = coded.indices.to_numpy().astype(np.int64) * 2 + 1
+        keys[ends - parts] -= 1
+        place = np.full(2 * len(coded.dictionary), -1)
+        place[keys] = 0
+        distinct = np.flatnonzero(place == 0)
+        space = pc.if_else(pa.array(distinct % 2 == 1), " ", "")
+        segments = pc.binary_join_element_wise(space, coded.dictionary.take(pa.array(distinct // 2)), "")
+        place[distinct] = self._remember(segments.to_pylist())
+        # Behind the remembered ids come the end and the texts that were encoded whole.
+        others = [[end_id], *(self.tokenizer.encode(texts[int(i)].as_py(), add_special_tokens=False).ids for i in np.flatnonzero(whole))]
+        ids = np.concatenate([self.ids, *(np.array(x, np.uint32) for x in others)])
+        starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in others])])
+        order = place[keys]
+        order[ends[whole] - 1] = len(self.uses) + 1 + np.arange(whole.sum())
+        order = np.insert(order, ends, len(self.uses))
+        taken, lengths = _runs(ids, starts, order)
+        return taken, np.add.reduceat(lengths, ends - parts + np.arange(len(parts))) if len(parts) else parts
+
+    def _remember(self, segments: list[str]) -> np.ndarray:
+        """The place of each segment, after encoding those that are new."""
+        if len(self.places) > REMEMBERED:
+            self._forget()
+        new = [x for x in segments if x not in self.places]
+        if new:
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            lengths = np.fromiter(map(len, found), np.int64, len(found))
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum())])
+            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new)), strict=True))
+            self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
+            self.uses = np.concatenate([self.uses, np.zeros(len(new), np.int32)])
+        places = np.fromiter(map(self.places.__getitem__, segments), np.int64, len(segments))
+        self.uses[places] += 1
+        return places
+
+    def _forget(self) -> None:
+        half = len(self.uses) // 2
+        kept = np.sort(np.argpartition(self.uses, half)[half:])
+        names = list(self.places)  # in order of place
+        self.places = {names[x]: i for i, x in enumerate(kept.tolist())}
+        self.ids, lengths = _runs(self.ids, self.starts, kept)
+        self.starts = np.concatenate([[0], np.cumsum(lengths)])
+        self.uses = self.uses[kept] // 2
+
+
+def _runs(ids: np.ndarray, starts: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The runs of ``ids`` at the places in ``order``, one after another, and their lengths."""
+    lengths = starts[order + 1] - starts[order]
+    at = np.repeat(starts[order] - (np.cumsum(lengths) - lengths), lengths)
+    at += np.arange(len(at))
+    return ids[at], lengths
 
 
 @cache

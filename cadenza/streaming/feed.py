@@ -1,20 +1,19 @@
 """The play feed as a Structured Streaming job with exactly-once outputs.
 
-One streaming query reads the feed in arrival order and, per micro-batch (``foreachBatch``):
-
-* ``positions`` - every record once per (feed_partition, feed_offset): verbatim replays dropped,
-  redeliveries at new offsets kept;
-* ``plays`` - every play once per play_uid, from its earliest delivery (least arrived_at, then
-  feed_partition, then feed_offset), with ``first_arrived_at``;
-* ``late`` - accepted plays that reached the feed more than a day after they happened;
-* ``hourly`` / ``quarters`` - per-batch play counts by (hour, title) and (quarter-hour, title)
-  of the accepted on-time plays, summed when read;
-* ``active`` - distinct (hour, user) pairs of accepted on-time plays.
-
-Each output of batch ``b`` is written to ``<table>/batch=b`` with overwrite, and the
-"already stored" checks read only batches before ``b``. A batch that runs again after a
-failure therefore rewrites exactly what it wrote before, and the checkpoint makes the source
-resume after the last committed batch: no record is lost or emitted twice across stops.
+One streaming query reads the feed in arrival order and, per micro-batch (``foreachBatch``), stores
+
+* ``positions`` - every record once per (feed_partition, feed_offset);
+* ``plays`` - the batch's earliest delivery of each play_uid.
+
+Reading merges the batches: a replayed record is shown once, and of several deliveries of a play
+the earliest counts (least arrived_at, then feed_partition, then feed_offset), in whichever order
+they were processed. Late plays and the counts per window follow from the merged plays, so a
+delivery that overtook an earlier one never leaves a wrong count behind.
+
+Batch ``b`` goes to ``<table>/batch=b`` with overwrite and reads nothing of other batches, so its cost
+does not grow with what is stored. A batch that runs again after a failure rewrites exactly what it
+wrote before, and the checkpoint makes the source resume after the last committed batch: no record
+is lost or shown twice across stops.
 """
 
 from __future__ import annotations
@@ -27,7 +26,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadenza.functions.time import epoch_seconds
-from cadenza.workspace import read_if_written
 
 FEED_SCHEMA = T.StructType(
     [
@@ -48,7 +46,6 @@ POSITION = ["feed_partition", "feed_offset"]
 LATE_AFTER_SECONDS = 24 * 3600
 # Files count as new whatever their modification time; by default a stream skips those a week older than the newest.
 ANY_AGE = "36500d"
-TABLES = ["positions", "plays", "late", "hourly", "quarters", "active"]
 
 
 @dataclass(frozen=True)
@@ -82,12 +79,6 @@ def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -
     )
 
 
-def _stored_before(spark: SparkSession, path: str, batch_id: int, cols: list[str]) -> DataFrame | None:
-    """Key columns of what earlier batches stored, or None before the first write."""
-    stored = read_if_written(spark, path)
-    return None if stored is None else stored.where(F.col("batch") < batch_id).select(*cols)
-
-
 def earliest_deliveries(records: DataFrame) -> DataFrame:
     """One row per play_uid from its earliest delivery, with ``first_arrived_at``."""
     first = F.min(F.struct("arrived_at", *POSITION, *CONTENT)).alias("d")
@@ -121,42 +112,12 @@ def _bucket(seconds: int) -> F.Column:
 
 
 def process_batch(store: FeedStore, batch: DataFrame, batch_id: int) -> None:
-    """Write every output of one micro-batch (idempotent for a given batch id)."""
-    spark = batch.sparkSession
+    """Store one micro-batch (idempotent for a given batch id)."""
     batch = batch.persist()
-
-    positions = batch.dropDuplicates(POSITION)
-    seen_positions = _stored_before(spark, store.table("positions"), batch_id, POSITION)
-    if seen_positions is not None:
-        positions = positions.join(seen_positions, POSITION, "left_anti")
-    positions.write.mode("overwrite").parquet(f"{store.table('positions')}/batch={batch_id}")
-
-    plays = earliest_deliveries(batch)
-    seen_plays = _stored_before(spark, store.table("plays"), batch_id, ["play_uid"])
-    if seen_plays is not None:
-        plays = plays.join(seen_plays, "play_uid", "left_anti")
-    plays_path = f"{store.table('plays')}/batch={batch_id}"
-    plays.write.mode("overwrite").parquet(plays_path)
-    accepted = spark.read.parquet(plays_path).persist()
-
-    late = accepted.where(F.col("played_at").isNotNull() & is_late())
-    late.select("play_uid", "user_id", "played_at", "first_arrived_at", delay_seconds().alias("delay_s")).write.mode(
-        "overwrite"
-    ).parquet(f"{store.table('late')}/batch={batch_id}")
-
-    timely = on_time(accepted)
-    titled = timely.where(F.col("track_name").isNotNull())
-    titled.groupBy(_bucket(3600).alias("window_start"), "track_name").agg(F.count(F.lit(1)).alias("plays")).write.mode(
-        "overwrite"
-    ).parquet(f"{store.table('hourly')}/batch={batch_id}")
-    titled.groupBy(_bucket(900).alias("quarter_start"), "track_name").agg(F.count(F.lit(1)).alias("plays")).write.mode(
-        "overwrite"
-    ).parquet(f"{store.table('quarters')}/batch={batch_id}")
-    timely.where(F.col("user_id").isNotNull()).groupBy(_bucket(3600).alias("window_start"), "user_id").agg(
-        F.count(F.lit(1)).alias("plays")
-    ).write.mode("overwrite").parquet(f"{store.table('active')}/batch={batch_id}")
-
-    accepted.unpersist()
+    first = F.min(F.struct("arrived_at", *POSITION, *CONTENT)).alias("d")
+    stored = {"positions": batch.dropDuplicates(POSITION), "plays": batch.groupBy("play_uid").agg(first).select("play_uid", "d.*")}
+    for name, rows in stored.items():
+        rows.write.mode("overwrite").parquet(f"{store.table(name)}/batch={batch_id}")
     batch.unpersist()
 
 
@@ -176,6 +137,24 @@ def run_feed_job(spark: SparkSession, source: str, store: FeedStore, files_per_b
     start_feed_job(spark, source, store, files_per_batch).awaitTermination()
 
 
+def _counts(plays: DataFrame, start: str, seconds: int, key: str) -> DataFrame:
+    """On-time plays per window of so many seconds and ``key``."""
+    known = on_time(plays).where(F.col(key).isNotNull())
+    return known.groupBy(_bucket(seconds).alias(start), key).agg(F.count(F.lit(1)).alias("plays"))
+
+
 def read_output(spark: SparkSession, store: FeedStore, name: str) -> DataFrame:
-    """An output table of the feed job (all committed batches), without the batch column."""
-    return spark.read.parquet(store.table(name)).drop("batch")
+    """An output of the feed job over all committed batches.
+
+    ``positions`` and ``plays`` are the merged tables; ``late`` has the plays that reached the feed more than
+    a day after they happened, ``hourly`` and ``quarters`` the counts of the others per hour or quarter
+    of an hour and title, and ``active`` those per hour and user.
+    """
+    if name == "positions":
+        return spark.read.parquet(store.table(name)).drop("batch").dropDuplicates(POSITION)
+    plays = earliest_deliveries(spark.read.parquet(store.table("plays")))
+    if name == "late":
+        late = plays.where(F.col("played_at").isNotNull() & is_late())
+        return late.select("play_uid", "user_id", "played_at", "first_arrived_at", delay_seconds().alias("delay_s"))
+    windows = {"hourly": ("window_start", 3600, "track_name"), "quarters": ("quarter_start", 900, "track_name"), "active": ("window_start", 3600, "user_id")}
+    return plays if name == "plays" else _counts(plays, *windows[name])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import Window
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cadenza.plans import feed_analyses
 from cadenza.sources.tables import read_table
-from cadenza.streaming.feed import FeedStore, read_output, start_feed_job
+from cadenza.streaming.feed import FEED_SCHEMA, FeedStore, process_batch, read_output, start_feed_job
 from cadenza.streaming.store import deliveries_by_play, merge_deliveries, read_store, upsert_batch
 from tests.support import assert_same, duck, rows_of_spark
 
@@ -67,6 +68,20 @@ def test_feed_job_survives_stops_and_reruns(spark, odd, scratch_dir):
     assert_same(read_output(spark, store, "positions"), con, feed_analyses.STREAM_FEED_INGEST_SQL)
 
 
+def test_earliest_delivery_counts_whatever_the_order(spark, scratch_dir):
+    at = lambda day, hour: datetime(2024, 1, day, hour)
+    rows = [("p", 0, 5, at(2, 14), "u", at(1, 13), None, "a", None, "t"), ("p", 1, 9, at(2, 12), "u", at(1, 13), None, "a", None, "t")]
+    store = FeedStore(os.path.join(scratch_dir, "overtaken"))
+    for i, row in enumerate(rows):  # the later delivery is processed first
+        process_batch(store, spark.createDataFrame([row], FEED_SCHEMA), i)
+    process_batch(store, spark.createDataFrame(rows[1:], FEED_SCHEMA), 2)
+    (play,) = read_output(spark, store, "plays").collect()
+    assert play.first_arrived_at == at(2, 12)
+    assert read_output(spark, store, "positions").count() == 2
+    assert read_output(spark, store, "late").isEmpty()
+    assert [r.plays for r in read_output(spark, store, "hourly").collect()] == [1]
+
+
 def test_upsert_is_idempotent(spark, odd, scratch_dir):
     feed = read_table(spark, odd, "listen_feed")
     first, second = feed.where(F.col("feed_offset") % 2 == 0), feed.where(F.col("feed_offset") % 2 == 1)

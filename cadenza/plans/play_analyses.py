@@ -527,13 +527,13 @@ def approx_listeners_per_track(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_heavy_hitter_tracks(spark: SparkSession, folder: str) -> DataFrame:
-    """Titles with at least 0.1% of all plays, with their play counts.
+    """Titles with at least 0.1% of all plays, with their estimated play counts.
 
-    The count runs as Spark's partial aggregation: each task keeps one counter per distinct
-    title it sees (bounded by the title vocabulary, not by the rows) and only those counters
-    are shuffled. The counts are therefore exact, well inside the allowed error.
+    One pass counts the rows and fills a frequent-items sketch of fixed size. Its estimates are never
+    below the true count and at most about 0.01% of all plays above it. At most 1,000 titles can
+    have such a share, so the 2,000 that are asked for hold all of them.
     """
-    plays = read_table(spark, folder, "listens")
-    n = plays.count()
-    counts = plays.where(F.col("track_name").isNotNull()).groupBy("track_name").agg(_count().alias("c"))
-    return counts.where(F.col("c") >= F.lit(0.001 * n)).select("track_name", F.col("c").cast("double").alias("est_plays"))
+    sketch = F.expr("approx_top_k(track_name, 2000, 20000)")
+    found = read_table(spark, folder, "listens").agg(_count().alias("n"), sketch.alias("top")).select("n", F.explode("top").alias("t"))
+    frequent = found.where(F.col("t.item").isNotNull() & (F.col("t.count") >= 0.001 * F.col("n")))
+    return frequent.select(F.col("t.item").alias("track_name"), F.col("t.count").cast("double").alias("est_plays"))

@@ -40,32 +40,29 @@ def fillings(counts: np.ndarray, space: int) -> list[tuple[int, tuple[int, ...]]
     if not len(there):
         return [(space, ())]
     found: dict[tuple[int, ...], int] = {}
-    best, steps = space, 0
-    lengths = there[::-1].tolist()
-    least = lengths[-1]
-
-    def fill(at: int, left: int, used: tuple[int, ...]) -> None:
-        nonlocal best, steps
-        steps += 1
-        if left < least or at == len(lengths):
-            if left <= best:
-                best = left
-                found[used] = left
-            return
-        tried = False
-        for i in range(at, len(lengths)):
-            x = lengths[i]
-            if x > left or used.count(x) >= counts[x]:
-                continue
-            tried = True
-            fill(i, left - x, (*used, x))
-            if best == 0 or steps > FILL_STEPS:
-                return
-        if not tried and left <= best:
+    best, steps = space, 1
+    lengths, free = there[::-1].tolist(), counts.tolist()
+    used: list[int] = []
+    # For each piece placed so far, and at last the next one: the first length to try, the space left, whether any fitted.
+    levels = [(0, space, False)]
+    while levels:
+        at, left, fitted = levels.pop()
+        while at < len(lengths) and (lengths[at] > left or not free[lengths[at]]):
+            at = at + 1 if left >= lengths[-1] else len(lengths)
+        if at < len(lengths):
+            x = lengths[at]
+            levels += [(at + 1, left, True), (at, left - x, False)]
+            used.append(x)
+            free[x] -= 1
+            steps += 1
+            continue
+        if not fitted and left <= best:
             best = left
-            found[used] = left
-
-    fill(0, space, ())
+            found[tuple(used)] = left
+        if best == 0 or steps > FILL_STEPS:
+            break
+        if used:
+            free[used.pop()] += 1
     return sorted(((waste, used) for used, waste in found.items()), key=lambda x: (x[0], [-y for y in x[1]]))[:8]
 
 

@@ -27,14 +27,13 @@ UNCUTTABLE = r"[\x00-\x20\x7f-\x{a0}\pZ]\x20([\x00-\x20\x7f-\x{a0}\pZ]|$)"
 class SegmentEncoder:
     """Encodes batches of texts; the ids equal those of encoding each text as a whole.
 
-    Tokenizer strings such as an end-of-text mark count as ordinary text when a document
-    holds them, and no special tokens are added.
+    Where a document holds a tokenizer string such as an end-of-text mark, that gets its one id,
+    as in the library's own encoding; no special tokens are added.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per task
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         # The ids of the segment at place p are ids[starts[p] : starts[p + 1]].
         self.places: dict[str, int] = {}
         self.ids, self.starts = np.empty(0, np.uint32), np.zeros(1, np.int64)

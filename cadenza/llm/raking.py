@@ -22,9 +22,9 @@ from cadenza.workspace import run_folder
 MARGINS = ("source", "lang", "topic")
 #: Topics are clusters of documents by their words, found on so many documents chosen by hash.
 TOPICS, CLUSTERED, SKETCH = 8, 4_000, 256
-#: Values of a margin with shares of their own; rarer ones share the target of ``REST``.
-NAMED, REST = 200, "(rest)"
-ROUNDS, CLOSE = 500, 1e-9
+#: Up to so many cells are raked in one process and broadcast; more are raked as a table.
+CELLS_AT_ONCE = 200_000
+ROUNDS, CLOSE, SOFT = 500, 1e-9, 0.7
 
 
 def word_sketches(texts: pa.Array) -> np.ndarray:
@@ -81,12 +81,40 @@ def rake(tokens: np.ndarray, cells: np.ndarray, targets: list[np.ndarray]) -> np
     return chance
 
 
-def softened(totals: Mapping[str, int], power: float = 0.7) -> dict[str, float]:
+def softened(totals: Mapping[str, int], power: float = SOFT) -> dict[str, float]:
     """Target shares in proportion to the tokens to ``power``; below 1 it lifts what is rare."""
     weights = {key: float(n) ** power for key, n in totals.items()}
     return {key: x / (sum(weights.values()) or 1) for key, x in weights.items()}
 
 
+def rake_table(cells: DataFrame, targets: Mapping[str, Mapping[str, float]], size: float) -> DataFrame:
+    """``rake`` for any number of ``cells`` (the margins and their tokens ``n``): the margins and ``probability``."""
+    spark, wanted = cells.sparkSession, {}
+    total = cells.agg(F.sum("n")).first()[0]
+    for margin in MARGINS:
+        shares = cells.groupBy(margin).agg(F.pow(F.sum("n").cast("double"), F.lit(SOFT)).alias("share"))
+        if targets.get(margin):
+            given = spark.createDataFrame([(k, float(x)) for k, x in targets[margin].items()], f"{margin} string, share double")
+            shares = shares.select(margin).join(given, margin, "left").fillna(0.0, ["share"])
+        shares = shares.checkpoint()
+        scale = size * total / (shares.agg(F.sum("share")).first()[0] or 1)
+        wanted[margin] = shares.select(margin, (F.col("share") * scale).alias("target")), shares.count() <= CELLS_AT_ONCE
+    cells, folder = cells.withColumn("probability", F.lit(1.0)), run_folder(spark, "raking")
+    for i in range(ROUNDS):
+        cells = cells.select(*MARGINS, "n", "probability", F.col("probability").alias("before"))
+        for margin, (target, small) in wanted.items():
+            now = cells.groupBy(margin).agg(F.sum(F.col("n") * F.col("probability")).alias("now")).join(target, margin)
+            factor = now.select(margin, F.when(F.col("now") > 0, F.col("target") / F.col("now")).otherwise(0.0).alias("factor"))
+            scaled = cells.join(F.broadcast(factor) if small else factor, margin)
+            scaled = scaled.select(*MARGINS, "n", "before", F.least(F.col("probability") * F.col("factor"), F.lit(1.0)).alias("probability"))
+            # Files, as a checkpoint hands on what the planner derived, which grows with every step.
+            scaled.write.parquet(f"{folder}/{i}/{margin}")
+            cells = spark.read.parquet(f"{folder}/{i}/{margin}")
+        if cells.where(F.abs(F.col("before") - F.col("probability")) > CLOSE * F.col("probability")).isEmpty():
+            break
+    return cells.select(*MARGINS, "probability")
+
+
 def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = None, size: float = 0.7, seed: int = 1) -> DataFrame:
     """Sample a share ``size`` of all tokens in which sources, languages and topics have target shares.
 
@@ -120,31 +148,28 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = Non
     known.write.parquet(folder)
     known = spark.read.parquet(folder)
     cells = known.where("n_tokens > 0")
-    totals = {}
-    for margin in MARGINS:
-        largest = cells.groupBy(margin).agg(F.sum("n_tokens").alias("n")).orderBy(F.desc("n"), margin).limit(NAMED).collect()
-        totals[margin] = {row[0]: row.n for row in largest}
-    named = {m: F.when(F.col(m).isin(list(totals[m])), F.col(m)).otherwise(F.lit(REST)) for m in MARGINS}
-    pooled = cells.groupBy(*(x.alias(m) for m, x in named.items())).agg(F.sum("n_tokens").alias("n")).collect()
-    chances = _cell_chances(pooled, targets or {}, size)
-    schema = "source string, lang string, topic string, probability double"
-    weights = spark.createDataFrame(chances, schema).select(F.struct(*MARGINS).alias("cell"), "probability")
-    # One row per combination of named values, at most (NAMED + 1) ** 2 * TOPICS.
-    out = known.withColumn("cell", F.struct(*(x.alias(m) for m, x in named.items()))).join(F.broadcast(weights), "cell", "left")
+    cells = cells.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("n")).checkpoint()
+    if cells.count() <= CELLS_AT_ONCE:
+        chances = _cell_chances(sorted(cells.collect()), targets or {}, size)
+        weights = F.broadcast(spark.createDataFrame(chances, "source string, lang string, topic string, probability double"))
+    else:
+        weights = rake_table(cells, targets or {}, size)
+    out = known.join(weights, list(MARGINS), "left")
     chance = F.when(F.col("n_tokens") == 0, F.lit(1.0)).otherwise(F.coalesce("probability", F.lit(0.0)))
     return out.select("row.*", "topic", "n_tokens", chance.alias("probability"), (F.col("drawn") < chance).alias("selected"))
 
 
-def _cell_chances(pooled: list, targets: Mapping[str, Mapping[str, float]], size: float) -> list[tuple]:
-    tokens = np.array([row.n for row in pooled], float)
+def _cell_chances(cells: list, targets: Mapping[str, Mapping[str, float]], size: float) -> list[tuple]:
+    tokens = np.array([row.n for row in cells], float)
     if not len(tokens):
         return []
     codes, wanted = [], []
     for i, margin in enumerate(MARGINS):
-        values, own = np.unique([row[i] for row in pooled], return_inverse=True)
-        now = dict(zip(values.tolist(), np.bincount(own, tokens).tolist(), strict=True))
+        coded = pa.array([row[i] for row in cells], pa.string()).dictionary_encode()
+        values, own = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        now = dict(zip(values, np.bincount(own, tokens).tolist(), strict=True))
         shares = targets.get(margin) or softened(now)
         share = np.array([shares.get(x, 0.0) for x in values])
         codes.append(own)
         wanted.append(share / (share.sum() or 1) * size * tokens.sum())
-    return [(row[0], row[1], row[2], float(p)) for row, p in zip(pooled, rake(tokens, np.array(codes), wanted), strict=True)]
+    return [(row[0], row[1], row[2], float(p)) for row, p in zip(cells, rake(tokens, np.array(codes), wanted), strict=True)]

@@ -107,6 +107,25 @@ def test_mixing_lifts_rare_sources(llm):
     assert abs(sum(chosen.values()) / 12000 - 0.4) < 0.04
 
 
+def test_mixing_treats_each_of_many_sources_alike(llm, monkeypatch):
+    docs = llm.range(600).selectExpr("id AS doc_id", "'same few words' AS text", "concat('s', 1000 + id % 300) AS source", "'en' AS lang")
+    chances = {r.probability for r in raking.mix(docs, size=0.7).collect()}
+    assert max(chances) - min(chances) < 1e-6
+    assert min(chances) == pytest.approx(0.7)
+    shares = {"source": {"s1005": 0.5, "s1299": 0.5}}
+    for at_once in (raking.CELLS_AT_ONCE, 10):
+        monkeypatch.setattr(raking, "CELLS_AT_ONCE", at_once)
+        got = {r.source: r.probability for r in raking.mix(docs, shares, size=0.002).collect()}
+        assert {k: pytest.approx(x) for k, x in got.items() if x} == {"s1005": 0.3, "s1299": 0.3}
+
+
+def test_raking_a_table_equals_raking_in_one_process(llm):
+    rows = [(f"s{i % 7}", f"l{i % 3}", f"topic{i % 2}", 10 + i * i % 97) for i in range(42)]
+    cells = llm.createDataFrame(rows, "source string, lang string, topic string, n long")
+    expected = {row[:3]: pytest.approx(row[3], rel=1e-6) for row in raking._cell_chances(cells.collect(), {}, 0.5)}
+    assert {tuple(row[:3]): row[3] for row in raking.rake_table(cells, {}, 0.5).collect()} == expected
+
+
 def test_mixing_odd_and_empty_tables(odd_docs, no_docs):
     got = raking.mix(odd_docs)
     assert got.count() == odd_docs.count()

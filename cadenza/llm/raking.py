@@ -16,52 +16,87 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadenza.llm.words import mix as scramble
 from cadenza.llm.words import slices, split_words, word_hashes
 from cadenza.workspace import run_folder
 
 MARGINS = ("source", "lang", "topic")
-#: Topics are clusters of documents by their words, found on so many documents chosen by hash.
-TOPICS, CLUSTERED, SKETCH = 8, 4_000, 256
+#: Topics are clusters of all documents by their words.
+TOPICS, SKETCH, MEANS_ROUNDS = 8, 256, 30
+#: Sketches and centres are whole numbers of these lengths. Their sums and products are exact, so topics
+#: do not depend on how rows are partitioned.
+LONG, FINE = 32_767, 1 << 20
+#: Documents closer than this to a centre (1 - cosine) do not start another one.
+APART = 1e-3
 #: Up to so many cells are raked in one process and broadcast; more are raked as a table.
 CELLS_AT_ONCE = 200_000
 ROUNDS, CLOSE, SOFT = 500, 1e-9, 0.7
 
 
 def word_sketches(texts: pa.Array) -> np.ndarray:
-    """A short vector per text: its distinct words, each added with a hashed sign at a hashed place."""
+    """A short vector per text: its words, each added with a hashed sign at a hashed place; of length LONG."""
     words, n = word_hashes(texts)
     owner = np.repeat(np.arange(len(n)), n)
     place = owner * SKETCH + (words % np.uint64(SKETCH)).astype(np.int64)
     sign = ((words >> np.uint64(40)) & np.uint64(1)).astype(np.int64) * 2 - 1
     out = np.bincount(place, sign, len(n) * SKETCH).reshape(-1, SKETCH)
-    return out / np.maximum(np.sqrt((out**2).sum(1, keepdims=True)), 1e-12)
-
-
-def topic_centres(docs: DataFrame, topics: int = TOPICS) -> np.ndarray:
-    """Centres of ``topics`` clusters (spherical k-means) of at most CLUSTERED documents with text."""
-    hashed = docs.where(F.length("text") > 0).select("text", F.xxhash64("doc_id", "text").alias("h"))
-    # First the hashes alone are ordered, so that few texts travel.
-    last = hashed.select("h").orderBy("h").limit(CLUSTERED).agg(F.max("h")).first()[0]
-    sample = hashed.where(F.col("h") <= F.lit(last)).orderBy("h", "text").limit(CLUSTERED)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            x = word_sketches(batch.column("text")).astype(np.float32)
-            yield pa.RecordBatch.from_pydict({"x": [row.tobytes() for row in x]})
-
-    rows = sample.select("text").mapInArrow(run, "x binary").collect()  # CLUSTERED short vectors
-    x = np.array([np.frombuffer(row.x, np.float32) for row in rows], np.float64).reshape(-1, SKETCH)
-    if not len(x):
-        return np.zeros((1, SKETCH))
-    centres = [x[0]]
-    while len(centres) < min(topics, len(x)):
-        centres.append(x[np.argmin((x @ np.array(centres).T).max(1))])
-    centres = np.array(centres)
-    for _ in range(30):
-        own = (x @ centres.T).argmax(1)
-        sums = np.stack([x[own == i].sum(0) if (own == i).any() else centres[i] for i in range(len(centres))])
-        centres = sums / np.maximum(np.sqrt((sums**2).sum(1, keepdims=True)), 1e-12)
-    return centres
+    return _scaled(out, LONG).astype(np.int16)
+
+
+def _scaled(x: np.ndarray, length: int) -> np.ndarray:
+    """Rows of ``x`` brought to ``length`` and rounded; rows of zeros stay."""
+    return np.rint(x * (length / np.maximum(np.sqrt((x**2).sum(1, keepdims=True)), 1e-12)))
+
+
+def _vectors(sketches: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(sketches.to_pylist()), np.int16).reshape(-1, SKETCH).astype(float)
+
+
+def topic_centres(sketches: DataFrame, topics: int = TOPICS) -> np.ndarray:
+    """Centres of at most ``topics`` clusters (spherical k-means) of all ``sketches`` (``mark``, ``sketch``).
+
+    Each first centre is a document drawn with a chance in proportion to its distance from those
+    before it: every document waits for a time that its ``mark`` decides, and the first one is taken.
+    """
+    centres = np.zeros((0, SKETCH))
+
+    def waiting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                x = _vectors(batch.column("sketch"))
+                apart = 1 - (x @ centres.T).max(1, initial=0) / (LONG * FINE)
+                apart[(apart < APART) | ~x.any(1)] = 0
+                marks = batch.column("mark").to_numpy().view(np.uint64)
+                chance = ((scramble(marks + np.uint64(len(centres))) >> np.uint64(11)).astype(float) + 0.5) / (1 << 53)
+                time = np.divide(-np.log(chance), apart, out=np.full(len(x), np.inf), where=apart > 0)
+                first = int(time.argmin())
+                if apart[first] > 0:
+                    yield pa.RecordBatch.from_arrays([pa.array(time[first : first + 1]), batch.column("sketch")[first : first + 1]], ["time", "sketch"])
+
+    while len(centres) < topics:
+        first = sketches.mapInArrow(waiting, "time double, sketch binary").orderBy("time", "sketch").first()
+        if first is None:
+            break
+        centres = np.concatenate([centres, _scaled(_vectors(pa.array([bytes(first.sketch)])), FINE)])
+
+    def summing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(centres), SKETCH))
+        for batch in batches:
+            x = _vectors(batch.column("sketch"))
+            own = (x @ centres.T).argmax(1)
+            sums += (own == np.arange(len(centres))[:, None]).astype(float) @ x
+        place = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(sums.reshape(-1)[place].astype(np.int64))], ["place", "x"])
+
+    for _ in range(MEANS_ROUNDS if len(centres) else 0):
+        sums = np.zeros(centres.size)
+        for place, x in sketches.mapInArrow(summing, "place long, x long").groupBy("place").agg(F.sum("x")).collect():  # topics * SKETCH rows at most
+            sums[place] = x
+        sums = sums.reshape(centres.shape)
+        before, centres = centres, np.where(sums.any(1, keepdims=True), _scaled(sums, FINE), centres)
+        if (before == centres).all():
+            break
+    return centres if len(centres) else np.zeros((1, SKETCH))
 
 
 def rake(tokens: np.ndarray, cells: np.ndarray, targets: list[np.ndarray]) -> np.ndarray:
@@ -126,15 +161,14 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = Non
     change no share.
     """
     spark = docs.sparkSession
-    centres = topic_centres(docs)
 
-    @F.arrow_udf(T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("topic", T.StringType())]))
+    @F.arrow_udf(T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("sketch", T.BinaryType())]))
     def described(texts: pa.Array) -> pa.Array:
-        sizes, topics = [], []
+        sizes, sketches = [], []
         for batch in slices(iter([pa.record_batch({"text": texts})])):
             sizes.append(split_words(batch.column("text"))[1])
-            topics += [f"topic{i}" for i in (word_sketches(batch.column("text")) @ centres.T).argmax(1)]
-        return pa.StructArray.from_arrays([pa.array(np.concatenate([np.empty(0, np.int64), *sizes]).astype(np.int64)), pa.array(topics, pa.string())], ["n_tokens", "topic"])
+            sketches += [x.tobytes() for x in word_sketches(batch.column("text"))]
+        return pa.StructArray.from_arrays([pa.array(np.concatenate([np.empty(0, np.int64), *sizes]).astype(np.int64)), pa.array(sketches, pa.binary())], ["n_tokens", "sketch"])
 
     drawn = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     known = docs.select(
@@ -143,10 +177,18 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = Non
         F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"),
         described("text").alias("told"),
         drawn.alias("drawn"),
-    ).select("row", "source", "lang", "told.topic", "told.n_tokens", "drawn")
+        F.xxhash64("doc_id", "text").alias("mark"),
+    ).select("row", "source", "lang", "told.n_tokens", "told.sketch", "drawn", "mark")
     folder = run_folder(spark, "mixing")
     known.write.parquet(folder)
     known = spark.read.parquet(folder)
+    centres = topic_centres(known.where("n_tokens > 0").select("mark", "sketch"))
+
+    @F.arrow_udf(T.StringType())
+    def nearest(sketches: pa.Array) -> pa.Array:
+        return pa.array([f"topic{i}" for i in (_vectors(sketches) @ centres.T).argmax(1)], pa.string())
+
+    known = known.withColumn("topic", nearest("sketch"))
     cells = known.where("n_tokens > 0")
     cells = cells.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("n")).checkpoint()
     if cells.count() <= CELLS_AT_ONCE:

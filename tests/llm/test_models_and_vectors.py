@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,6 +127,18 @@ def test_raking_a_table_equals_raking_in_one_process(llm):
     assert {tuple(row[:3]): row[3] for row in raking.rake_table(cells, {}, 0.5).collect()} == expected
 
 
+def test_topics_are_the_means_of_all_their_documents(llm):
+    texts = [" ".join(f"w{i % 8}x{(i * k) % 11}" for k in range(1, 9)) for i in range(6000)]
+    x = raking.word_sketches(pa.array(texts))
+    rows = llm.createDataFrame([(i * 7919, row.tobytes()) for i, row in enumerate(x)], "mark long, sketch binary")
+    centres = raking.topic_centres(rows)
+    assert len(centres) == 8
+    own = (x.astype(float) @ centres.T).argmax(1)
+    for i, centre in enumerate(centres):
+        mean = x[own == i].sum(0, dtype=float)
+        assert mean @ centre / np.linalg.norm(mean) / np.linalg.norm(centre) == pytest.approx(1, abs=1e-9)
+
+
 def test_mixing_odd_and_empty_tables(odd_docs, no_docs):
     got = raking.mix(odd_docs)
     assert got.count() == odd_docs.count()

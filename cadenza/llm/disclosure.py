@@ -160,8 +160,9 @@ def telling_words(docs: DataFrame) -> DataFrame:
     """Words that disclose an entity: ``word`` (hash) and ``told``, the share of its information."""
     met = surroundings(docs).groupBy("entity", "word").agg(F.count("*").alias("both"), F.countDistinct("around").alias("support")).checkpoint()
     pairs = met.where((F.col("word") != 0) & (F.col("support") >= SUPPORT))
-    holds = met.where("word = 0").select("entity", F.col("both").alias("held"))
     total = docs.count()
+    # What all documents hold carries no information that a word could disclose.
+    holds = met.where((F.col("word") == 0) & (F.col("both") < total)).select("entity", F.col("both").alias("held"))
     known = pairs.join(documents_with(docs, pairs.select("word").distinct()), "word").join(holds, "entity")
     told = 1 + F.log(F.col("both") / F.col("n")) / F.log(F.lit(float(total)) / F.col("held"))
     return known.groupBy("word").agg(F.max(told).alias("told")).where(F.col("told") >= GENERALISE)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cadenza.llm import (
     disclosure,
+    license_spans,
     line_runs,
     near_duplicates,
     ordinal_quality,
@@ -111,3 +112,25 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 1024 tokens."""
     packed = packing.pack(_table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), END_ID, capacity=1024)
     return packed.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
+
+
+def licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence statements and notices in all documents: labels, first and last place, and how complete the best one is.
+
+    ``base`` columns cover the names of the MIT, Apache and General Public licences alone.
+    """
+    names = [x.name for x in license_spans.PHRASES]
+    found = license_spans.find_licenses(_table(spark, folder, "documents").select("doc_id", "text"))
+    base = F.filter("findings", lambda x: x["template"].isin(names))
+    starts = F.transform("base", lambda x: x["start"])
+    joined = lambda findings: F.array_join(F.array_sort(F.array_distinct(F.transform(findings, lambda x: x["label"]))), ",")
+    return found.withColumn("base", base).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        joined("base").alias("base_labels"),
+        joined("findings").alias("labels"),
+        F.coalesce(F.array_max(F.transform("findings", lambda x: x["score"])), F.lit(0.0)).alias("score"),
+    )

@@ -11,6 +11,7 @@ from cadenza.operators.rankings import item_counts, top_items
 from cadenza.operators.sessions import SessionSpec, plays_in_sessions, session_bounds
 from cadenza.sources.tables import read_table, table_path
 from cadenza.streaming.feed import FeedStore, read_output, run_feed_job
+from cadenza.streaming.sessions import start_session_job
 from cadenza.streaming.store import read_store, run_store_job
 from cadenza.workspace import run_folder
 
@@ -179,6 +180,27 @@ def stream_session_windows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+STREAM_FEED_SESSIONS_STATE_SQL = """WITH clock AS (SELECT max(arrived_at) AS latest FROM listen_feed),
+plays AS (
+  SELECT DISTINCT play_uid, user_id, played_at, CAST(floor(epoch_us(played_at) / 1000000) AS BIGINT) AS sec FROM listen_feed
+  WHERE user_id IS NOT NULL AND played_at IS NOT NULL AND epoch_us(arrived_at) - epoch_us(played_at) <= 86400000000
+), starts AS (
+  SELECT *, sec - lag(sec, 1, -100000000000) OVER (PARTITION BY user_id ORDER BY sec) > 1200 AS opens FROM plays
+), numbered AS (
+  SELECT *, sum(CAST(opens AS INTEGER)) OVER (PARTITION BY user_id ORDER BY sec RANGE UNBOUNDED PRECEDING) AS n FROM starts
+)
+SELECT user_id, min(played_at) AT TIME ZONE 'UTC' AS session_start, max(played_at) AT TIME ZONE 'UTC' AS session_end, count(*) AS plays
+FROM numbered GROUP BY user_id, n
+HAVING epoch_us((SELECT latest FROM clock)) >= (max(sec) + 86400 + 1201) * 1000000"""
+
+
+def stream_feed_sessions_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions of the live feed that are complete by its end, each emitted once by a stateful stream."""
+    target = run_folder(spark, "complete_sessions")
+    start_session_job(spark, table_path(folder, "listen_feed"), target).awaitTermination()
+    return spark.read.parquet(target)
+
+
 STREAM_TOP_TRACKS_IN_TOP_SESSIONS_SQL = (
     "WITH "
     + _FEED_SESSIONS

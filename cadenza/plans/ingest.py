@@ -11,20 +11,20 @@ from pyspark.sql import types as T
 from cadenza.operators.contracts import require_contract
 from cadenza.operators.rankings import top_items_in_top_sessions
 from cadenza.operators.sessions import with_play_time
-from cadenza.plans.quality import field_count, line_body
+from cadenza.plans.quality import field_count
 from cadenza.sources.tables import PLAYS_COLUMNS, PLAYS_SCHEMA, write_parquet
-from cadenza.sources.tsv import TSV_OPTIONS, read_tsv, read_tsv_report, write_tsv_report
+from cadenza.sources.tsv import LINES, line_body, parse_line, parse_lines, read_tsv, read_tsv_report, write_tsv_report
 from cadenza.streaming.feed import ANY_AGE
+from cadenza.workspace import exists, run_folder
 
 HEADER_LINE = "\t".join(PLAYS_COLUMNS)
+TAGGED_SCHEMA = "file_name string, line_no long, status string, " + ", ".join(f"{c} string" for c in PLAYS_COLUMNS)
 REPORT_SCHEMA = T.StructType([T.StructField("track_name", T.StringType()), T.StructField("count", T.LongType())])
 
 
 def require_input(spark: SparkSession, path: str) -> None:
     """Fail with ``ValueError`` when nothing exists at ``path`` (checked before any write)."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    if not exists(spark, path):
         raise ValueError(f"input not found: {path}")
 
 
@@ -53,13 +53,13 @@ def numbered_lines(spark: SparkSession, source: str) -> DataFrame:
     row's place in its split plus the line counts of the file's earlier splits gives its line
     number. Only a per-split count summary is ranked per file; no file is gathered in one task.
     """
-    raw = spark.read.option("recursiveFileLookup", "true").text(source)
+    raw = spark.read.options(**LINES).text(source)
     tagged = raw.select(
         relative_name(F.col("_metadata.file_path"), source).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("seq"),
         F.col("value").alias("line"),
-    ).persist()
+    )
     in_block = Window.partitionBy("file_name", "block").orderBy("seq")
     blocks = tagged.groupBy("file_name", "block").agg(F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -80,7 +80,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     body = line_body(F.col("line"))
     status = F.when(body == HEADER_LINE, "header").when(field_count(body) != 6, "ragged").otherwise("ok")
     tagged = lines.withColumn("body", body).where(F.col("body") != "").withColumn("status", status)
-    parsed = F.from_csv(F.col("body"), PLAYS_SCHEMA.simpleString(), {k: v for k, v in TSV_OPTIONS.items() if k != "header"})
+    parsed = parse_line(F.col("body"))
     fields = [F.when(F.col("status") == "ok", parsed[c]).alias(c) for c in PLAYS_COLUMNS]
     return tagged.select("file_name", "line_no", "status", *fields)
 
@@ -91,10 +91,12 @@ def ingest_with_rejects(spark: SparkSession, source: str, staged: str, rejects:
     Returns one row per non-blank line with its status, read back from both tables.
     """
     require_input(spark, source)
-    tagged = classify_lines(numbered_lines(spark, source)).persist()
-    write_parquet(tagged.where(F.col("status") == "ok"), staged)
-    write_parquet(tagged.where(F.col("status") != "ok"), rejects)
-    tagged.unpersist()
+    # All lines are read, numbered and parsed once, into one folder per status.
+    tagged = run_folder(spark, "tagged_lines")
+    write_parquet(classify_lines(numbered_lines(spark, source)), tagged, partition_by=["status"])
+    lines = spark.read.schema(TAGGED_SCHEMA).parquet(tagged).select("file_name", "line_no", "status", *PLAYS_COLUMNS)
+    write_parquet(lines.where(F.col("status") == "ok"), staged)
+    write_parquet(lines.where(F.col("status") != "ok"), rejects)
     return spark.read.parquet(staged).unionByName(spark.read.parquet(rejects))
 
 
@@ -112,19 +114,22 @@ def session_report(spark: SparkSession, source: str, output: str) -> DataFrame:
     return read_tsv_report(spark, f"{output}/final_results", REPORT_SCHEMA)
 
 
-def start_increment(spark: SparkSession, source: str, staged: str, checkpoint: str, files_per_batch: int = 100):
-    """Start the incremental ingest and return the running query (see ``ingest_increment``)."""
-    stream = (
-        spark.readStream.schema(PLAYS_SCHEMA)
-        .options(**TSV_OPTIONS)
+def landed_plays_stream(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
+    """Plays of log files as they land in ``source``, with their ``file_name`` below it."""
+    lines = (
+        spark.readStream.options(**LINES)
         .option("maxFilesPerTrigger", str(files_per_batch))
         .option("maxFileAge", ANY_AGE)
-        .option("recursiveFileLookup", "true")
-        .csv(source)
-        .select(relative_name(F.col("_metadata.file_path"), source).alias("file_name"), *PLAYS_COLUMNS)
+        .text(source)
     )
+    return parse_lines(lines, relative_name(F.col("_metadata.file_path"), source).alias("file_name"))
+
+
+def start_increment(spark: SparkSession, source: str, staged: str, checkpoint: str, files_per_batch: int = 100):
+    """Start the incremental ingest and return the running query (see ``ingest_increment``)."""
     return (
-        stream.writeStream.format("parquet")
+        landed_plays_stream(spark, source, files_per_batch)
+        .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(availableNow=True)

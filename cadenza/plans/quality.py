@@ -12,6 +12,7 @@ from cadenza.operators.sequences import with_next
 from cadenza.plans.session_analyses import load_plays
 from cadenza.plans.sql_common import PLAY_TIME, TIMED
 from cadenza.sources.tables import PLAYS_COLUMNS, read_table
+from cadenza.sources.tsv import line_body
 from cadenza.workspace import run_folder
 
 # The strict contract for staged plays: the time is a real timestamp and a play needs a user
@@ -196,11 +197,6 @@ SELECT CAST(length(body) - length(replace(body, chr(9), '')) + 1 AS INTEGER) AS
 FROM l WHERE body <> '' GROUP BY 1, 3"""
 
 
-def line_body(line: F.Column) -> F.Column:
-    """The line without one final carriage return."""
-    return F.regexp_replace(line, "\r$", "")
-
-
 def field_count(body: F.Column) -> F.Column:
     """1 + the number of TAB characters, quotes ignored."""
     return (F.length(body) - F.length(F.regexp_replace(body, "\t", "")) + 1).cast("int")

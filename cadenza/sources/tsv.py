@@ -1,26 +1,44 @@
 """TAB-separated text: the log format plays arrive in, and the one-file report format.
 
-Reading uses Spark's CSV parser with a fixed schema and its permissive defaults: short lines
-are padded with NULLs, extra fields dropped, empty fields NULL, blank lines skipped; a field
-that starts with a double quote is quoted (TABs inside stay, an unclosed quote swallows the
-rest of the line) and a quote inside an unquoted field stays literally. A final CR ends the
-line.
+Only a line feed ends a line of a log, and one final carriage return is not part of it. Lines go
+through Spark's CSV parser with a fixed schema and its permissive defaults: short lines are padded with
+NULLs, extra fields dropped, empty fields NULL; a field that starts with a double quote is quoted (TABs
+inside stay, an unclosed quote swallows the rest of the line) and a quote inside an unquoted field stays
+literally. Blank lines are skipped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadenza.sources.tables import PLAYS_SCHEMA
 
-TSV_OPTIONS = {"sep": "\t", "header": "false", "mode": "PERMISSIVE"}
+#: For readers of text files: carriage returns and other separators stay in the line.
+LINES = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
-def read_tsv(spark: SparkSession, path: str, schema: T.StructType = PLAYS_SCHEMA, **options: str) -> DataFrame:
+def line_body(line: Column) -> Column:
+    """The line without one final carriage return."""
+    return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
+
+
+def parse_line(body: Column, schema: T.StructType = PLAYS_SCHEMA) -> Column:
+    """The fields of a line as a struct, bound by position."""
+    return F.from_csv(body, schema.simpleString()[len("struct<") : -1].replace(":", " "), {"sep": "\t", "mode": "PERMISSIVE"})
+
+
+def parse_lines(lines: DataFrame, *columns: str | Column, schema: T.StructType = PLAYS_SCHEMA) -> DataFrame:
+    """The fields of every line in ``value`` that is not blank, after ``columns``."""
+    bodies = lines.select(*columns, line_body(F.col("value")).alias("_body")).where("_body != ''")
+    others = [c for c in bodies.columns if c != "_body"]
+    return bodies.select(*others, parse_line(F.col("_body"), schema).alias("_fields")).select(*others, "_fields.*")
+
+
+def read_tsv(spark: SparkSession, path: str, schema: T.StructType = PLAYS_SCHEMA) -> DataFrame:
     """Headerless TAB-separated files under ``path`` (searched recursively), bound by position."""
-    reader = spark.read.schema(schema).options(**TSV_OPTIONS).option("recursiveFileLookup", "true")
-    return reader.options(**options).csv(path)
+    return parse_lines(spark.read.options(**LINES).text(path), schema=schema)
 
 
 def write_tsv_report(df: DataFrame, path: str, one_file: bool = True) -> None:
@@ -37,6 +55,7 @@ def write_tsv_report(df: DataFrame, path: str, one_file: bool = True) -> None:
         .option("header", "true")
         .option("compression", "none")
         .option("lineSep", "\n")
+        .option("extension", "tsv")
         .csv(path)
     )
 

@@ -18,7 +18,6 @@ is lost or shown twice across stops.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadenza.functions.time import epoch_seconds
+from cadenza.workspace import is_file
 
 FEED_SCHEMA = T.StructType(
     [
@@ -62,9 +62,9 @@ class FeedStore:
         return f"{self.root}/_checkpoint"
 
 
-def source_path(path: str) -> str:
+def source_path(spark: SparkSession, path: str) -> str:
     """A streaming file source needs a folder or a glob; a single file becomes a glob of itself."""
-    if os.path.isfile(path):
+    if is_file(spark, path):
         return f"{path[:-1]}[{path[-1]}]"
     return path
 
@@ -75,7 +75,7 @@ def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -
         spark.readStream.schema(FEED_SCHEMA)
         .option("maxFilesPerTrigger", str(files_per_batch))
         .option("maxFileAge", ANY_AGE)
-        .parquet(source_path(path))
+        .parquet(source_path(spark, path))
     )
 
 

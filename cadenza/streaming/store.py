@@ -6,8 +6,7 @@ at. Merging takes the greater delivery and the union of positions, both of which
 same result when a batch is applied again, so replays and retried batches change nothing.
 
 The store is hash-partitioned into buckets of play_uid. A batch rewrites only the buckets
-its plays fall in: the touched buckets are read, merged with the batch, staged under the
-batch id, and then replace those buckets (dynamic partition overwrite).
+its plays fall in: they are read, merged with the batch and replaced.
 """
 
 from __future__ import annotations
@@ -16,20 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.streaming.feed import CONTENT, read_feed_stream
-from cadenza.workspace import is_complete, read_if_written
-
-BUCKETS = 64
-
-
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("play_uid"), F.lit(BUCKETS)).cast("int")
+from cadenza.streaming.buckets import bucket_of, finish_replacement, replace_buckets
+from cadenza.workspace import read_if_written
 
 
 def deliveries_by_play(batch: DataFrame) -> DataFrame:
     """One row per play_uid of a batch: latest delivery and delivered positions."""
     latest = F.max(F.struct("arrived_at", "feed_partition", "feed_offset", *CONTENT)).alias("latest")
     positions = F.array_sort(F.collect_set(F.struct("feed_partition", "feed_offset"))).alias("positions")
-    return batch.groupBy("play_uid").agg(latest, positions).withColumn("bucket", _bucket())
+    return batch.groupBy("play_uid").agg(latest, positions).withColumn("bucket", bucket_of("play_uid"))
 
 
 def merge_deliveries(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -41,37 +35,27 @@ def merge_deliveries(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def upsert_batch(store_path: str, batch: DataFrame, batch_id: int) -> None:
+def upsert_batch(store_path: str, batch: DataFrame) -> None:
     """Apply one batch of feed records to the store at ``store_path``.
 
-    The new content of all buckets that the batch touches is written beside the store first. A run
-    that broke off while buckets were being replaced takes it from there when it is repeated, and
-    does not merge with a store that lacks some of them.
+    Batches may come again and in any order, as merging one that is already there changes nothing.
     """
     spark = batch.sparkSession
-    staging = f"{store_path}_staging/batch={batch_id}"
-    if not is_complete(spark, staging):
-        incoming = deliveries_by_play(batch).persist()
-        merged, stored = incoming, read_if_written(spark, store_path)
-        if stored is not None:
-            touched = incoming.select("bucket").distinct()
-            merged = merge_deliveries(stored.join(F.broadcast(touched), "bucket", "left_semi"), incoming)
-        merged.write.mode("overwrite").parquet(staging)
-        incoming.unpersist()
-    (
-        spark.read.parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(store_path)
-    )
+    finish_replacement(spark, store_path)
+    incoming = deliveries_by_play(batch).persist()
+    merged, stored = incoming, read_if_written(spark, store_path)
+    if stored is not None:
+        touched = incoming.select("bucket").distinct()
+        merged = merge_deliveries(stored.join(F.broadcast(touched), "bucket", "left_semi"), incoming)
+    replace_buckets(merged, store_path)
+    incoming.unpersist()
 
 
 def run_store_job(spark: SparkSession, source: str, store_path: str, checkpoint: str, files_per_batch: int = 1) -> None:
     """Stream the feed into the store, one upsert per micro-batch, until the landed feed is done."""
     query = (
         read_feed_stream(spark, source, files_per_batch)
-        .writeStream.foreachBatch(lambda df, batch_id: upsert_batch(store_path, df, batch_id))
+        .writeStream.foreachBatch(lambda df, batch_id: upsert_batch(store_path, df))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

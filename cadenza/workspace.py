@@ -38,10 +38,26 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def _found(spark: SparkSession, path: str):
+    """Hadoop's view of ``path``, which may lie in any store that Spark reads; None if nothing is there."""
+    there = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = there.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.getFileStatus(there) if files.exists(there) else None
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    return _found(spark, path) is not None
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file; false for folders, patterns and missing paths."""
+    found = None if set(path) & set("*?[{") else _found(spark, path)
+    return found is not None and found.isFile()
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark job has finished writing ``path``."""
-    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
+    return exists(spark, f"{path}/_SUCCESS")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

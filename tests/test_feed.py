@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 from datetime import datetime
 
 import pytest
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 from cadenza.plans import feed_analyses
 from cadenza.sources.tables import read_table
 from cadenza.streaming.feed import FEED_SCHEMA, FeedStore, process_batch, read_output, start_feed_job
-from cadenza.streaming.store import deliveries_by_play, merge_deliveries, read_store, upsert_batch
+from cadenza.streaming import buckets
+from cadenza.streaming.buckets import finish_replacement, replace_buckets
+from cadenza.streaming.store import deliveries_by_play, merge_deliveries, read_store, run_store_job, upsert_batch
 from tests.support import assert_same, duck, rows_of_spark
 
 FEED_QUERIES = [
@@ -86,15 +89,35 @@ def test_upsert_is_idempotent(spark, odd, scratch_dir):
     feed = read_table(spark, odd, "listen_feed")
     first, second = feed.where(F.col("feed_offset") % 2 == 0), feed.where(F.col("feed_offset") % 2 == 1)
     path = os.path.join(scratch_dir, "store")
-    upsert_batch(path, first, 0)
-    upsert_batch(path, second, 1)
+    upsert_batch(path, first)
+    upsert_batch(path, second)
     once = rows_of_spark(read_store(spark, path))
-    upsert_batch(path, second, 1)
-    upsert_batch(path, first, 2)
+    upsert_batch(path, second)
+    upsert_batch(path, first)
     assert sorted(rows_of_spark(read_store(spark, path)), key=str) == sorted(once, key=str)
     assert_same(read_store(spark, path), duck(odd), feed_analyses.MERGE_FEED_INTO_STORE_SQL)
 
 
+def test_a_new_checkpoint_repeats_the_feed_without_harm(spark, odd, scratch_dir):
+    landing = os.path.join(scratch_dir, "landing")
+    _land_in_parts(spark, odd, landing, 3)
+    for run in ("first", "again"):
+        run_store_job(spark, f"{landing}/*", f"{scratch_dir}/plays", f"{scratch_dir}/{run}")
+        assert_same(read_store(spark, f"{scratch_dir}/plays"), duck(odd), feed_analyses.MERGE_FEED_INTO_STORE_SQL)
+
+
+def test_a_stop_while_buckets_are_replaced_loses_nothing(spark, scratch_dir, monkeypatch):
+    table = f"{scratch_dir}/table"
+    rows = lambda first, n: spark.range(first, first + n).withColumn("bucket", (F.col("id") % 4).cast("int"))
+    replace_buckets(rows(0, 8), table)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(buckets, "finish_replacement", lambda *_: None)
+        replace_buckets(rows(100, 2), table)
+    shutil.rmtree(f"{table}/bucket=1")  # cut off after the old files went
+    finish_replacement(spark, table)
+    assert sorted(r.id for r in spark.read.parquet(table).collect()) == [2, 3, 6, 7, 100, 101]
+
+
 def test_merge_of_summaries_is_order_free(spark, odd):
     feed = read_table(spark, odd, "listen_feed")
     a, b = deliveries_by_play(feed.where(F.col("feed_partition") < 4)), deliveries_by_play(feed)

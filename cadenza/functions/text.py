@@ -27,6 +27,20 @@ def _title_key_udf():
 title_key = _title_key_udf()
 
 
+# What Python's strip removes from ASCII text.
+_OUTER_SPACE = r"^[\x09-\x0D\x1C-\x20]+|[\x09-\x0D\x1C-\x20]+$"
+
+
+def name_key(name: str | Column) -> Column:
+    """The same key as ``title_key``, for columns of any length.
+
+    ASCII names, which are most, get their key from built-in functions; only others go through Python.
+    """
+    c = F.col(name) if isinstance(name, str) else name
+    plain = F.octet_length(c) == F.length(c)
+    return F.coalesce(F.when(plain, F.lower(F.regexp_replace(c, _OUTER_SPACE, ""))), title_key(F.when(~plain, c)))
+
+
 def trim_space(c: Column) -> Column:
     """Remove leading and trailing white space of any kind (Spark's ``trim`` removes only spaces)."""
     return F.regexp_replace(c, r"^\s+|\s+$", "")

@@ -12,8 +12,9 @@ from cadenza.operators.contracts import require_contract
 from cadenza.operators.rankings import top_items_in_top_sessions
 from cadenza.operators.sessions import with_play_time
 from cadenza.plans.quality import field_count
+from cadenza.plans.session_analyses import monthly_top_tracks
 from cadenza.sources.tables import PLAYS_COLUMNS, PLAYS_SCHEMA, write_parquet
-from cadenza.sources.tsv import LINES, line_body, parse_line, parse_lines, read_tsv, read_tsv_report, write_tsv_report
+from cadenza.sources.tsv import LINES, line_body, parse_line, parse_lines, read_tsv, read_tsv_report, write_tsv_report, write_tsv_reports
 from cadenza.streaming.feed import ANY_AGE
 from cadenza.workspace import exists, run_folder
 
@@ -114,6 +115,21 @@ def session_report(spark: SparkSession, source: str, output: str) -> DataFrame:
     return read_tsv_report(spark, f"{output}/final_results", REPORT_SCHEMA)
 
 
+def session_report_by_month(spark: SparkSession, source: str, output: str) -> DataFrame:
+    """Ingest logs to ``<output>/parquet`` and export each month's most played titles of its largest sessions.
+
+    Every month gets one TAB-separated file below ``<output>/by_month``. The files of an earlier run are
+    replaced as a whole, and a missing input raises before anything is touched. Returns the files read back.
+    """
+    require_input(spark, source)
+    staged = ingest_tsv(spark, source, f"{output}/parquet")
+    plays = with_play_time(staged).select("user_id", "play_time", "timestamp", "track_name")
+    reports = f"{output}/by_month"
+    write_tsv_reports(monthly_top_tracks(plays), reports, "month", "rank")
+    by_month = T.StructType([*REPORT_SCHEMA, T.StructField("month", T.DateType())])
+    return read_tsv_report(spark, reports, by_month).select("month", "track_name", "count")
+
+
 def landed_plays_stream(spark: SparkSession, source: str, files_per_batch: int) -> DataFrame:
     """Plays of log files as they land in ``source``, with their ``file_name`` below it."""
     lines = (

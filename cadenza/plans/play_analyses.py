@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cadenza.functions.ranking import asc, desc, top_k_per_group
 from cadenza.functions.text import title_key, trim_space
 from cadenza.functions.time import day_of, epoch_seconds, hour_of_day, minute_start, month_start, week_start, weekday_of
-from cadenza.operators.catalog import attach_catalog
+from cadenza.operators.catalog import attach_catalog, match_catalog
 from cadenza.operators.sessions import with_play_time
 from cadenza.plans.session_analyses import load_plays
 from cadenza.plans.sql_common import TIMED
@@ -145,6 +145,24 @@ def enrich_listens(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+MATCH_PLAYS_TO_CATALOG_SQL = f"""WITH names AS (
+  SELECT lower(trim(nfc_normalize(artist_name), ' \t\n\r')) AS artist, lower(trim(nfc_normalize(track_name), ' \t\n\r')) AS title,
+         count(*) AS n, min(track_id) AS track_id FROM tracks GROUP BY 1, 2
+)
+SELECT {", ".join("l." + c for c in _SIX.split(", "))},
+       CASE WHEN t.track_id IS NOT NULL THEN t.track_id WHEN n.n = 1 THEN n.track_id END AS catalog_track_id,
+       CASE WHEN t.track_id IS NOT NULL THEN 'id' WHEN n.n = 1 THEN 'name' WHEN n.n > 1 THEN 'ambiguous' ELSE 'none' END AS matched_by
+FROM listens l LEFT JOIN tracks t ON l.track_id = t.track_id
+LEFT JOIN names n ON lower(trim(nfc_normalize(l.artist_name), ' \t\n\r')) = n.artist
+                 AND lower(trim(nfc_normalize(l.track_name), ' \t\n\r')) = n.title"""
+
+
+def match_plays_to_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every play with its catalog track, found by id or else by artist and title, and how it was found."""
+    plays = read_table(spark, folder, "listens").select(*PLAYS_COLUMNS)
+    return match_catalog(plays, read_table(spark, folder, "tracks"))
+
+
 TRACK_NAME_VARIANTS_SQL = """SELECT l.track_id, l.track_name AS logged_name, t.track_name AS catalog_name,
        count(*) AS plays,
        lower(trim(nfc_normalize(l.track_name))) = lower(trim(nfc_normalize(t.track_name))) AS cosmetic
@@ -248,6 +266,11 @@ def _people(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "listeners").dropDuplicates(["user_id"])
 
 
+def listener_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per listener with ``country`` (trimmed) and ``gender``, both in lower case."""
+    return _people(spark, folder).select("user_id", F.lower(trim_space(F.col("country"))).alias("country"), F.lower("gender").alias("gender"))
+
+
 def country_top_tracks(spark: SparkSession, folder: str) -> DataFrame:
     """The five most played titles among listeners of each country (NULL: unknown country)."""
     plays = read_table(spark, folder, "listens").where(F.col("track_name").isNotNull())

@@ -217,14 +217,13 @@ SELECT month, CAST(rank AS INTEGER) AS rank, track_name, "count" FROM (
 )
 
 
-def monthly_top_tracks_in_top_sessions(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_top_tracks(plays: DataFrame) -> DataFrame:
     """Per UTC month of a session's first play: the 10 titles played most in its 50 largest sessions.
 
     The per-month top 50 is cut in hash slices first, so a busy month never sorts all its
     sessions in one task. The chosen sessions (at most 50 per month) select their plays by
     time bounds in a broadcast join.
     """
-    plays = _sizing_plays(spark, folder)
     bounds = session_bounds(plays, DEFAULT_SPEC).where(
         F.col("user_id").isNotNull() & F.col("first_sec").isNotNull()
     )
@@ -243,6 +242,11 @@ def monthly_top_tracks_in_top_sessions(spark: SparkSession, folder: str) -> Data
     return ranked.select("month", F.col("rank").cast("int"), "track_name", "count")
 
 
+def monthly_top_tracks_in_top_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """The ranking of ``monthly_top_tracks`` over the play log."""
+    return monthly_top_tracks(_sizing_plays(spark, folder))
+
+
 LISTENER_DEMOGRAPHIC_SESSIONS_SQL = (
     "WITH "
     + sessionized(20)

@@ -9,7 +9,7 @@ literally. Blank lines are skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,16 +48,20 @@ def write_tsv_report(df: DataFrame, path: str, one_file: bool = True) -> None:
     double quotes, and quotes a value holding a TAB or a double quote. One file is meant for
     small results, as one task writes it; set ``one_file`` to false for results of any size.
     """
-    (
-        (df.coalesce(1) if one_file else df)
-        .write.mode("overwrite")
-        .option("sep", "\t")
-        .option("header", "true")
-        .option("compression", "none")
-        .option("lineSep", "\n")
-        .option("extension", "tsv")
-        .csv(path)
-    )
+    _report_writer(df.coalesce(1) if one_file else df).csv(path)
+
+
+def write_tsv_reports(df: DataFrame, path: str, key: str, *order: str) -> None:
+    """Replace ``path`` with one report per value of ``key``, each a single file in a folder ``key=value``.
+
+    The rows of a report are written by one task, in the given order; reports are spread over tasks.
+    """
+    together = df.repartition(key).sortWithinPartitions(key, *order).drop(*order)
+    _report_writer(together).partitionBy(key).csv(path)
+
+
+def _report_writer(df: DataFrame) -> DataFrameWriter:
+    return df.write.mode("overwrite").options(sep="\t", header="true", compression="none", lineSep="\n", extension="tsv", maxRecordsPerFile="0")
 
 
 def read_tsv_report(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

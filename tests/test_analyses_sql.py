@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cadenza.plans import basics, play_analyses, quality, session_analyses, session_patterns
+from cadenza.plans import audience, basics, play_analyses, quality, session_analyses, session_patterns
 from tests.support import assert_same, duck
 
 # (module, analysis, rows come in a defined order)
@@ -15,6 +15,9 @@ CASES = [
     (basics, "table_preview", True),
     (basics, "top_tracks", True),
     (basics, "track_counts_report", False),
+    (audience, "monthly_audience_cube", False),
+    (audience, "listener_churn", False),
+    (audience, "peak_concurrent_sessions", False),
     (session_analyses, "longest_session_per_user", False),
     (session_analyses, "session_size_histogram", False),
     (session_analyses, "session_gap_sweep", False),
@@ -38,6 +41,7 @@ CASES = [
         "catalog_orphans",
         "catalog_track_popularity",
         "enrich_listens",
+        "match_plays_to_catalog",
         "track_name_variants",
         "normalized_track_counts",
         "top_tracks_per_user",

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from cadenza.plans.ingest import classify_lines, ingest_increment, ingest_tsv, numbered_lines
-from cadenza.sources.tsv import read_tsv_report, write_tsv_report
+from cadenza.sources.tsv import read_tsv_report, write_tsv_report, write_tsv_reports
 
 LINES = [
     "u1\t2008-05-04T10:00:00Z\ta\tA\tt\tone\rtitle",
@@ -59,3 +59,17 @@ def test_a_report_is_one_file_with_one_header(spark, scratch_dir):
         lines = read.read().split("\n")
     assert lines[0] == "track_name\tcount" and lines.count(lines[0]) == 1 and len(lines) == 102
     assert read_tsv_report(spark, f"{scratch_dir}/report", report.schema).count() == 100
+
+
+def test_each_key_gets_one_report_in_order_and_old_ones_go(spark, scratch_dir):
+    ranked = spark.range(600).selectExpr("date_add(DATE'2009-01-01', int(id % 30) * 31) AS month", "600 - id AS rank", "concat('t', id) AS track_name")
+    for months in (ranked, ranked.where("month < '2009-07-01'")):
+        write_tsv_reports(months.repartition(9), f"{scratch_dir}/reports", "month", "rank")
+    folders = sorted(x for x in os.listdir(f"{scratch_dir}/reports") if x.startswith("month="))
+    assert folders == sorted(f"month={r.month}" for r in months.select("month").distinct().collect())
+    for folder in folders:
+        (name,) = [x for x in os.listdir(f"{scratch_dir}/reports/{folder}") if x.endswith(".tsv")]
+        with open(f"{scratch_dir}/reports/{folder}/{name}") as read:
+            lines = read.read().splitlines()
+        numbers = [int(x[1:]) for x in lines[1:]]
+        assert lines[0] == "track_name" and len(numbers) == 20 and numbers == sorted(numbers, reverse=True)

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.workspace import checkpoint_root
+
 
 def asc(name: str) -> Column:
     return F.col(name).asc_nulls_last()
@@ -20,6 +22,22 @@ def desc(name: str) -> Column:
     return F.col(name).desc_nulls_last()
 
 
+def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Add each row's place (from 1) in a total ``order``, without bringing all rows into one task.
+
+    The rows are sorted in ranges. A row's place is its place in its range plus the sizes of the ranges
+    before it. The sorted rows are checkpointed, so that sizes and places belong to the same ranges.
+    """
+    checkpoint_root(df.sparkSession)
+    part = F.spark_partition_id()
+    at = F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), 33)  # the id holds the partition above bit 33
+    placed = df.orderBy(*order).withColumns({"_part": part, "_at": at}).checkpoint()
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # over one row per partition
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    bases = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
+    return placed.join(F.broadcast(bases), "_part").withColumn(name, F.col("_base") + F.col("_at") + 1).drop("_part", "_at", "_base")
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """Global top-k: each partition keeps its k best rows and the driver merges them.
 

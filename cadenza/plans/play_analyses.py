@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.functions.ranking import asc, desc, top_k_per_group
+from cadenza.functions.ranking import asc, desc, number_rows, top_k_per_group
 from cadenza.functions.text import title_key, trim_space
 from cadenza.functions.time import day_of, epoch_seconds, hour_of_day, minute_start, month_start, week_start, weekday_of
 from cadenza.operators.catalog import attach_catalog, match_catalog
@@ -298,32 +298,34 @@ SELECT user_id, CAST(rank AS INTEGER) AS rank, track_name, plays FROM (
 UNHEARD_BROADCAST_ROWS = 2_000_000
 
 
-def unheard_popular_tracks(spark: SparkSession, folder: str) -> DataFrame:
-    """For each listener, the ten globally most played titles they never played.
+def most_played_unheard(titles: DataFrame, heard: DataFrame, listeners: DataFrame, k: int) -> DataFrame:
+    """For each listener the ``k`` titles with most plays that they never played: ``user_id, rank, track_name, plays``.
 
-    A user who played d distinct titles finds the answer within the global top 10 + d, so each
-    user expands to exactly that many candidate ranks: work grows with the distinct
-    (user, title) pairs, never users x titles. The global ranking is broadcast after a size
-    check (one row per distinct title); above the limit it is joined by rank with a shuffle.
+    ``titles`` has ``track_name, plays``; ``heard`` the distinct pairs of ``user_id, track_name``; ``listeners`` the
+    ``user_id`` of everyone to serve. Someone who played d distinct titles finds the answer among the first k + d, so
+    each listener expands to exactly that many places: work grows with the distinct pairs, never with listeners
+    times titles. The ranking is broadcast after a size check; above the limit it is joined by place.
     """
+    n_titles = titles.count()
+    ranked = number_rows(titles, [desc("plays"), asc("track_name")], "g")
+    known = heard.groupBy("user_id").agg(_count().alias("d"))
+    depth = F.least(F.coalesce("d", F.lit(0)) + k, F.lit(n_titles))
+    wanted = listeners.join(known, "user_id", "left").where(depth > 0).select("user_id", F.explode(F.sequence(F.lit(1), depth)).alias("g"))
+    board = F.broadcast(ranked) if n_titles <= UNHEARD_BROADCAST_ROWS else ranked
+    open_titles = wanted.join(board, "g").join(heard, ["user_id", "track_name"], "left_anti")
+    top = top_k_per_group(open_titles, ["user_id"], [F.col("g").asc()], k)
+    return top.select("user_id", F.col("rank").cast("int"), "track_name", "plays")
+
+
+def unheard_popular_tracks(spark: SparkSession, folder: str) -> DataFrame:
+    """For each listener, the ten globally most played titles they never played."""
     log = read_table(spark, folder, "listens")
     plays = log.where(F.col("track_name").isNotNull())
-    pop = plays.groupBy("track_name").agg(_count().alias("plays"))
-    n_titles = pop.count()
-    # Global ranks from a range-partitioned sort: each partition is numbered after the counts
-    # of the partitions before it, so no task holds every title. The order is total (count,
-    # then title), so a recomputed partition gets the same numbers.
-    in_order = pop.orderBy(F.col("plays").desc(), F.col("track_name").asc())
-    numbered = in_order.rdd.zipWithIndex().map(lambda p: (p[0][0], p[0][1], p[1] + 1))
-    ranked = spark.createDataFrame(numbered, "track_name string, plays bigint, g bigint")
+    titles = plays.groupBy("track_name").agg(_count().alias("plays"))
     heard = plays.where(F.col("user_id").isNotNull()).select("user_id", "track_name").distinct()
-    # Every listener counts, also one whose plays all lack a title (d = 0).
-    depth = log.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(F.countDistinct("track_name").alias("d"))
-    wanted = depth.select("user_id", F.explode(F.sequence(F.lit(1), F.least(F.col("d") + 10, F.lit(n_titles)))).alias("g"))
-    board = F.broadcast(ranked) if n_titles <= UNHEARD_BROADCAST_ROWS else ranked
-    cands = wanted.join(board, "g").join(heard, ["user_id", "track_name"], "left_anti")
-    top = top_k_per_group(cands, ["user_id"], [F.col("g").asc()], 10)
-    return top.select("user_id", F.col("rank").cast("int"), "track_name", "plays")
+    # Every listener counts, also one whose plays all lack a title.
+    listeners = log.where(F.col("user_id").isNotNull()).select("user_id").distinct()
+    return most_played_unheard(titles, heard, listeners, 10)
 
 
 # --- calendar ---------------------------------------------------------------------------------

@@ -11,6 +11,7 @@ from cadenza.operators.cooccurrence import basket_items, frequent_itemsets, top_
 from cadenza.operators.graphs import pagerank
 from cadenza.operators.sequences import with_next
 from cadenza.operators.sessions import session_bounds, sessionize
+from cadenza.operators.title_sequences import frequent_sequences
 from cadenza.plans.session_analyses import DEFAULT_SPEC, load_plays
 from cadenza.plans.sql_common import sessionized
 from cadenza.sources.tables import write_parquet
@@ -252,7 +253,20 @@ def session_track_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def frequent_track_sets(spark: SparkSession, folder: str) -> DataFrame:
     """Title sets contained in at least max(2, 0.5%) of the non-empty sessions (FP-growth)."""
     titles = _session_titles(spark, folder)
-    baskets = titles.groupBy("user_id", "session_id").agg(F.collect_set("track_name").alias("items")).cache()
-    n = baskets.count()
+    n = titles.select("user_id", "session_id").distinct().count()
     min_count = max(2, -(-5 * n // 1000))
+    # Titles of too few sessions are in no frequent set; without them the sets stay short.
+    common = titles.groupBy("track_name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_count)
+    kept = titles.join(common.select("track_name"), "track_name")
+    baskets = kept.groupBy("user_id", "session_id").agg(F.collect_set("track_name").alias("items")).cache()
     return frequent_itemsets(baskets.select("items"), "items", min_count)
+
+
+def frequent_title_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles that at least 0.1% of the sessions, and no fewer than 10, hold in the same order."""
+    rows = sessionize(load_plays(spark, folder).select("user_id", "play_time", "timestamp", "track_name"), DEFAULT_SPEC)
+    plays = rows.where(F.col("user_id").isNotNull() & F.col("play_time").isNotNull() & F.col("track_name").isNotNull())
+    session = ["user_id", "session_id"]
+    least = max(10, -(-plays.select(*session).distinct().count() // 1000))
+    found = frequent_sequences(plays, session, "play_time", "track_name", least)
+    return found.select(F.col("items").alias("titles"), "size", F.col("baskets").alias("sessions"))

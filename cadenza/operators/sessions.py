@@ -21,7 +21,8 @@ fixed time chunks (one hour by default) and untimed plays are spread over hash s
    stitched per user with a second window: a chunk opens a new session when its first play is
    more than the gap after the previous chunk's last play;
 3. the summary's base number is joined back on (user, chunk), which is already the
-   partitioning of the rows, so only the summary moves.
+   partitioning of the rows. Both uses of the rows share one scan and one shuffle, and after that
+   only the summary moves.
 
 The summary has one row per active user-hour, so even the heaviest user's stitching step is
 small. ``session_bounds`` stops at one row per session and never joins back to the plays.
@@ -44,6 +45,7 @@ UNTIMED_SLICES = 64
 UNTIMED = -(1 << 60)
 
 _UK, _UN, _SEC, _CHUNK, _GAP, _LOCAL = "_user_key", "_user_null", "_sec", "_chunk", "_gap", "_local_session"
+_ROW, _TIME = "_row", "_time"
 
 
 @dataclass(frozen=True)
@@ -77,7 +79,7 @@ def _keyed(plays: DataFrame, spec: SessionSpec) -> DataFrame:
     salt = F.pmod(F.xxhash64(*[F.col(c) for c in plays.columns]), F.lit(UNTIMED_SLICES))
     chunk = F.when(sec.isNotNull(), F.floor(sec / F.lit(spec.chunk_seconds))).otherwise(F.lit(UNTIMED) - salt)
     # All three keys are non-nullable, so the optimizer infers no extra filter on one side of
-    # the join back and the two uses of the shuffled plays share one exchange.
+    # the join back, which would keep the two uses from sharing a shuffle.
     return (
         plays.withColumn(_SEC, sec)
         .withColumn(_UK, F.coalesce(user, F.lit("")))
@@ -107,13 +109,13 @@ def _local_sessions(keyed: DataFrame, spec: SessionSpec, gaps: list[int] | None
     )
 
 
-def _pieces(local: DataFrame, time_col: str) -> DataFrame:
+def _pieces(local: DataFrame, time_col: str, rows: Column | None = None) -> DataFrame:
     """One row per (user, chunk, gap, local session): rows, first/last second and exact time.
 
     Grouping keys extend the window's partitioning, so this runs in the window's tasks.
     """
     return local.groupBy(_UK, _UN, _CHUNK, _GAP, _LOCAL).agg(
-        F.count(F.lit(1)).alias("_rows"),
+        (F.count(F.lit(1)) if rows is None else rows).alias("_rows"),
         F.min(_SEC).alias("_first"),
         F.max(_SEC).alias("_last"),
         F.min(time_col).alias("_first_time"),
@@ -151,15 +153,21 @@ def _chunk_bases(pieces: DataFrame) -> DataFrame:
 
 
 def sessionize(plays: DataFrame, spec: SessionSpec = SessionSpec()) -> DataFrame:
-    """Add ``session_id`` (bigint) to every play; all rows and columns are kept."""
-    local = _local_sessions(_keyed(plays, spec), spec)
+    """Add ``session_id`` (bigint) to every play; all rows and columns are kept.
+
+    The plays are used twice, for the summary and for the result. Both uses need the same columns, packed into
+    one, so that Spark scans and shuffles the plays once. Select the columns you need before, not after.
+    """
+    # The condition always holds, but only the data shows it: the summary's count keeps the packed column.
+    row = F.when(F.col(_CHUNK) > F.lit(2 * UNTIMED), F.struct(*(F.col(f"`{c}`") for c in plays.columns)))
+    keyed = _keyed(plays, spec).select(_UK, _UN, _CHUNK, _SEC, F.col(spec.time).alias(_TIME), row.alias(_ROW))
+    local = _local_sessions(keyed, spec)
     # One gap: join on exactly the window's partitioning, so the plays are not shuffled again
     # when the bases are too large to broadcast.
-    bases = _chunk_bases(_pieces(local, spec.time)).drop(_GAP)
-    return (
-        local.join(bases, [_UK, _UN, _CHUNK], "inner")
-        .withColumn("session_id", (F.col("_base") + F.col(_LOCAL)).cast("long"))
-        .select(*plays.columns, "session_id")
+    bases = _chunk_bases(_pieces(local, _TIME, F.count(_ROW))).drop(_GAP)
+    # Asking for the packed column as a whole keeps it whole, whatever the caller selects from it.
+    return local.where(F.col(_ROW).isNotNull()).join(bases, [_UK, _UN, _CHUNK], "inner").select(
+        *(F.col(f"{_ROW}.`{c}`").alias(c) for c in plays.columns), (F.col("_base") + F.col(_LOCAL)).cast("long").alias("session_id")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cadenza.functions.ranking import asc, desc, top_k_per_group
 from cadenza.plans.models import fit_recommender
 from cadenza.plans.play_analyses import most_played_unheard
-from cadenza.plans.session_analyses import load_plays
+from cadenza.plans.session_analyses import load_titles
 from cadenza.plans.session_patterns import transition_counts
 from cadenza.workspace import run_folder
 
@@ -74,5 +74,4 @@ def backtest(plays: DataFrame, output: str) -> DataFrame:
 
 def recommendation_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Ten titles per tested listener from each model, and whether the listener went on to play them."""
-    plays = load_plays(spark, folder).select("user_id", "play_time", "timestamp", "track_name")
-    return backtest(plays, run_folder(spark, "backtest"))
+    return backtest(load_titles(spark, folder), run_folder(spark, "backtest"))

@@ -56,6 +56,11 @@ def load_plays(spark: SparkSession, folder: str) -> DataFrame:
     return with_play_time(read_table(spark, folder, "listens"))
 
 
+def load_titles(spark: SparkSession, folder: str, *others: str) -> DataFrame:
+    """The play log with only the user, the time, the title and ``others``."""
+    return load_plays(spark, folder).select("user_id", "play_time", "timestamp", "track_name", *others)
+
+
 def sessionize_listens(spark: SparkSession, folder: str) -> DataFrame:
     """Every play with its ``play_time`` and ``session_id`` (20-minute gap)."""
     plays = load_plays(spark, folder)

@@ -12,7 +12,7 @@ from cadenza.operators.graphs import pagerank
 from cadenza.operators.sequences import with_next
 from cadenza.operators.sessions import session_bounds, sessionize
 from cadenza.operators.title_sequences import frequent_sequences
-from cadenza.plans.session_analyses import DEFAULT_SPEC, load_plays
+from cadenza.plans.session_analyses import DEFAULT_SPEC, load_plays, load_titles
 from cadenza.plans.sql_common import sessionized
 from cadenza.sources.tables import write_parquet
 from cadenza.workspace import run_folder
@@ -43,7 +43,7 @@ def summarize_sessions(sessionized_plays: DataFrame) -> DataFrame:
 
 def session_summaries(spark: SparkSession, folder: str) -> DataFrame:
     """Write the sessions table (one summary row per session) and return it read back."""
-    plays = load_plays(spark, folder)
+    plays = load_titles(spark, folder, "artist_name")
     summary = summarize_sessions(sessionize(plays, DEFAULT_SPEC))
     path = run_folder(spark, "sessions")
     write_parquet(summary, path)
@@ -147,7 +147,7 @@ SELECT track_name, count(*) AS sessions, max(n) AS max_plays FROM per WHERE n >=
 
 def repeat_plays_in_session(spark: SparkSession, folder: str) -> DataFrame:
     """Per title: sessions that play it at least 3 times, and the most plays in one session."""
-    rows = sessionize(load_plays(spark, folder), DEFAULT_SPEC).where(
+    rows = sessionize(load_titles(spark, folder), DEFAULT_SPEC).where(
         F.col("user_id").isNotNull() & F.col("track_name").isNotNull()
     )
     per = rows.groupBy("user_id", "session_id", "track_name").agg(F.count(F.lit(1)).alias("n"))
@@ -211,7 +211,7 @@ def transition_counts(plays: DataFrame) -> DataFrame:
 
 def track_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """The 1000 most frequent direct title-to-title transitions within sessions."""
-    counts = transition_counts(load_plays(spark, folder))
+    counts = transition_counts(load_titles(spark, folder))
     return top_k(counts, [desc("transitions"), asc("from_track"), asc("to_track")], 1000)
 
 
@@ -238,7 +238,7 @@ GROUP BY 1, 2 ORDER BY sessions DESC, track_a, track_b LIMIT 1000"""
 
 
 def _session_titles(spark: SparkSession, folder: str) -> DataFrame:
-    rows = sessionize(load_plays(spark, folder), DEFAULT_SPEC).where(F.col("user_id").isNotNull())
+    rows = sessionize(load_titles(spark, folder), DEFAULT_SPEC).where(F.col("user_id").isNotNull())
     return basket_items(rows, ["user_id", "session_id"], "track_name")
 
 
@@ -264,7 +264,7 @@ def frequent_track_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 def frequent_title_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Titles that at least 0.1% of the sessions, and no fewer than 10, hold in the same order."""
-    rows = sessionize(load_plays(spark, folder).select("user_id", "play_time", "timestamp", "track_name"), DEFAULT_SPEC)
+    rows = sessionize(load_titles(spark, folder), DEFAULT_SPEC)
     plays = rows.where(F.col("user_id").isNotNull() & F.col("play_time").isNotNull() & F.col("track_name").isNotNull())
     session = ["user_id", "session_id"]
     least = max(10, -(-plays.select(*session).distinct().count() // 1000))

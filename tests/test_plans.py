@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
+from cadenza.operators.sessions import sessionize
 from cadenza.plans import session_analyses
 
 
@@ -26,6 +29,20 @@ def test_sizing_shuffles_plays_once_by_user_and_chunk(spark, sf0001):
     assert len(set(exchanges)) == 1
 
 
+@pytest.mark.parametrize("columns", [["*"], ["user_id", "session_id"]])
+def test_sessionize_scans_and_shuffles_the_plays_once(spark, sf0001, columns):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _executed(sessionize(session_analyses.load_plays(spark, sf0001)).select(*columns))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert plan.count("FileScan") == 1 and plan.count("ReusedExchange") == 1
+    # One shuffle of the plays and two of the summary: by user, and back to the plays' partitions.
+    shuffles = re.findall(r"(?<!ReusedExchange )Exchange hashpartitioning\(([^)]*)\)[^\n]*plan_id=(\d+)", plan)
+    assert len({number for _, number in shuffles}) == 3
+
+
 def test_flagship_selects_plays_with_a_pushed_user_filter_and_a_broadcast(spark, sf0001):
     df = session_analyses.top_tracks_in_top_sessions(spark, sf0001)
     plan = _formatted(spark, df)

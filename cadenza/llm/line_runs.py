@@ -20,9 +20,8 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cadenza.llm.words import hash_strings, slices, split_words
 from cadenza.workspace import checkpoint_root, run_folder
@@ -124,20 +123,22 @@ def repeated_runs(lines: DataFrame, min_words: int) -> DataFrame:
     return runs.join(intervals.drop("times"), ["n", "head", "tail"]).where(~F.col("place").eqNullSafe(F.col("first"))).select("doc", "from", "to")
 
 
-@F.arrow_udf(T.StringType())
-def _without(text: pa.Array, cuts: pa.Array) -> pa.Array:
-    out = []
-    for value, spans in zip(text, cuts, strict=True):
-        if not spans.is_valid:
-            out.append(value.as_py())
-            continue
-        lines = value.as_py().split("\n")
-        edge = np.zeros(len(lines) + 1, np.int64)
-        for span in spans.as_py():
-            edge[span["from"]] += 1
-            edge[span["to"] + 1] -= 1
-        out.append("\n".join(x for x, gone in zip(lines, np.cumsum(edge), strict=False) if not gone))
-    return pa.array(out, pa.string())
+def _without(text: Column, cuts: Column) -> Column:
+    """``text`` without the lines in ``cuts``, which are sorted by ``from`` and may overlap."""
+    none = F.array().cast("array<struct<at:int,n:int>>")
+
+    def step(seen: Column, cut: Column) -> Column:
+        kept = F.array(F.struct((seen["next"] + 1).alias("at"), (cut["from"] - seen["next"]).alias("n")))
+        more = F.when(cut["from"] > seen["next"], F.concat(seen["kept"], kept)).otherwise(seen["kept"])
+        return F.struct(F.greatest(seen["next"], cut["to"] + 1).alias("next"), more.alias("kept"))
+
+    def rest(lines: Column) -> Column:
+        end = F.array(F.struct(F.size(lines).alias("from"), F.size(lines).alias("to")))
+        kept = F.aggregate(F.concat(cuts, end), F.struct(F.lit(0).alias("next"), none.alias("kept")), step, lambda x: x["kept"])
+        return F.array_join(F.flatten(F.transform(kept, lambda x: F.slice(lines, x["at"], x["n"]))), "\n")
+
+    # A list of one, so that the lines are split once and not for every piece.
+    return F.transform(F.array(F.split(text, "\n", -1)), rest)[0]
 
 
 def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -157,6 +158,6 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
     lines = docs.sparkSession.read.parquet(folder)
     repeated = lines.groupBy("doc", "i").agg(F.count("*").alias("n")).where("n > 1").select("doc").distinct()
     lines = lines.join(repeated, "doc", "left_anti").union(lines.join(repeated, "doc", "left_semi").distinct())
-    cuts = repeated_runs(lines, min_words).groupBy("doc").agg(F.collect_set(F.struct("from", "to")).alias("cuts"))
-    text = _without(F.col("row.text"), F.col("cuts")).alias("text")
-    return known.join(cuts, "doc", "left").select(text, "row").select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
+    cuts = repeated_runs(lines, min_words).groupBy("doc").agg(F.array_sort(F.collect_set(F.struct("from", "to"))).alias("cuts"))
+    text = F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(_without(F.col("row.text"), F.col("cuts")))
+    return known.join(cuts, "doc", "left").select(F.col("row").withField("text", text).alias("row")).select("row.*")

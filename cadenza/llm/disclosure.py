@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadenza.llm.rows import packed, unpacked
 from cadenza.llm.words import slices, word_hashes
 from cadenza.workspace import checkpoint_root
 
@@ -91,7 +93,7 @@ def _hash(word: str) -> int:
 
 def _suspects(texts: pa.Array) -> np.ndarray:
     """Texts that can hold personal data at all."""
-    return np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, r"@|[0-9]\D?[0-9]"), False).to_numpy(zero_copy_only=False))
+    return np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, r"@|\+[0-9]|[0-9]\D?[0-9]"), False).to_numpy(zero_copy_only=False))
 
 
 def surroundings(docs: DataFrame) -> DataFrame:
@@ -120,11 +122,13 @@ def surroundings(docs: DataFrame) -> DataFrame:
 
 
 def _near(text: str, start: int, end: int) -> list[str]:
-    """The words beside a place; those that hold digits or @ are data themselves."""
-    reach = 24 * WINDOW
-    before = WORD.findall(text, max(0, start - reach), start)[-WINDOW:]
-    after = WORD.findall(text, end, end + reach)[:WINDOW]
-    return [x for x in before + after if not re.search("[0-9@]", x)]
+    """The whole words beside a place; those that hold digits or @ are data themselves, and so is what adheres to it."""
+    begin, reach, before = start, 24 * WINDOW, []
+    while begin and len(before) <= WINDOW + 1:  # the first one found may be cut off
+        begin, reach = max(0, start - reach), 4 * reach
+        before = [m for m in WORD.finditer(text, begin, start) if m.end() < start]
+    after = (m for m in WORD.finditer(text, end) if m.start() > end)
+    return [m[0] for m in [*before[-WINDOW:], *islice(after, WINDOW)] if not re.search("[0-9@]", m[0])]
 
 
 def _passes(words: DataFrame) -> Iterator[np.ndarray]:
@@ -171,16 +175,18 @@ def telling_words(docs: DataFrame) -> DataFrame:
 def find_disclosures(docs: DataFrame) -> DataFrame:
     """All columns of ``docs`` and ``findings``: kind, start and end of what discloses a person.
 
+    A column ``findings`` of the table itself is replaced. An empty table gives an empty result.
+
     Kinds are those of personal data and, for telling words, ``removed`` and ``general``. Findings are in order
     of start and do not depend on how rows are partitioned. ``docs`` has ``text``; null counts as empty.
     """
     checkpoint_root(docs.sparkSession)
     told = telling_words(docs.select("text")).checkpoint()
-    out = docs.select(F.struct("*").alias("row"), _base(F.coalesce("text", F.lit(""))).alias("findings"))
+    out = docs.select(packed(docs), _base(F.coalesce("text", F.lit(""))).alias("findings"))
     for kind, level in (("removed", F.col("told") >= REMOVE), ("general", F.col("told") < REMOVE)):
         for words in _passes(told.where(level)):
             out = out.select("row", _marking(kind, words)(F.coalesce("row.text", F.lit("")), "findings").alias("findings"))
-    return out.select("row.*", "findings")
+    return out.select(*unpacked(docs, "findings"), "findings")
 
 
 @F.arrow_udf(FINDINGS)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadenza.llm.rows import packed, unpacked
 from cadenza.llm.words import hash_strings, slices, split_words
 
 WEIGHTS = 1 << 18
@@ -129,7 +130,7 @@ def fit_model(docs: DataFrame, ratings: DataFrame, grades: int, fitted: int = FI
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel, least: int, chance: float = 0.5) -> DataFrame:
-    """All columns of ``docs`` with ``expected_grade``, ``p_grade`` and ``kept``.
+    """All columns of ``docs`` with ``expected_grade``, ``p_grade`` and ``kept``, which replace columns of these names.
 
     ``p_grade`` is the probability that the document reaches grade ``least``; it is kept from ``chance`` on. A
     null text counts as empty and is graded like one.
@@ -142,7 +143,8 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, least: int, chance: fl
         table = np.concatenate(parts) if parts else np.zeros((0, len(shared.value.thresholds)))
         return pa.ListArray.from_arrays(pa.array(np.arange(len(table) + 1, dtype=np.int32) * table.shape[1]), pa.array(table.reshape(-1)))
 
-    graded = docs.select(F.struct("*").alias("row"), above("text").alias("above"))
+    graded = docs.select(packed(docs), above("text").alias("above"))
     reached = F.col("above")[least - 1]
     total = F.aggregate("above", F.lit(0.0), lambda x, y: x + y)
-    return graded.select("row.*", total.alias("expected_grade"), reached.alias("p_grade"), (reached >= chance).alias("kept"))
+    others = unpacked(docs, "expected_grade", "p_grade", "kept")
+    return graded.select(*others, total.alias("expected_grade"), reached.alias("p_grade"), (reached >= chance).alias("kept"))

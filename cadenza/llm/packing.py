@@ -24,7 +24,7 @@ from cadenza.workspace import run_folder
 FILL_STEPS, OTHER_FILLINGS = 4_000, 12
 #: (partition, length) counts are broadcast up to this number of rows, about 50 MB.
 BROADCAST_COUNTS = 1_000_000
-PIECE = "doc_id long, piece int, start long, length int, tokens binary, part int, nth long"
+PIECE = "doc_id long, piece int, start long, length long, tokens binary, part int, nth long"
 
 
 def fillings(counts: np.ndarray, space: int) -> list[tuple[int, tuple[int, ...]]]:
@@ -149,7 +149,7 @@ def pieces_of(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> Da
                     batch.column("doc_id").take(pa.array(doc)),
                     pa.array(piece.astype(np.int32)),
                     pa.array(start),
-                    pa.array(length.astype(np.int32)),
+                    pa.array(length),
                     pa.Array.from_buffers(pa.binary(), len(doc), [None, pa.py_buffer(cuts), pa.py_buffer(tokens.astype("<u4"))]),
                     pa.array(np.full(len(doc), part, np.int32)),
                     pa.array(nth),
@@ -195,7 +195,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 1024) ->
     if bases.count() <= BROADCAST_COUNTS:
         bases = F.broadcast(bases)
     return pieces.join(bases, ["part", "length"]).mapInArrow(
-        place, "doc_id long, piece int, start long, length int, tokens binary, sequence_id long, offset long"
+        place, "doc_id long, piece int, start long, length long, tokens binary, sequence_id long, offset long"
     )
 
 

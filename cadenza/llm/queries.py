@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cadenza.llm import (
@@ -48,14 +48,14 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.read_token_files(spark, out).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
 
 
-def _digest(found: DataFrame, kinds: list[str]) -> DataFrame:
+def _digest(found: DataFrame, kinds: list[str], *others: Column) -> DataFrame:
     """Per document the number of findings of each kind, a checksum of these and all findings as text."""
     text = lambda x: F.concat_ws(":", x["kind"], x["start"].cast("string"), x["end"].cast("string"))
     joined = lambda findings: F.array_join(F.transform(findings, text), ",")
     some = lambda names: F.filter("findings", lambda x: x["kind"].isin(names))
     base = some(kinds)
     counts = [F.size(some([kind])).cast("long").alias(f"n_{kind}") for kind in kinds]
-    return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("findings")).alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("findings")).alias("spans"), *others)
 
 
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,9 +65,9 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Mail and network addresses, card and phone numbers in all documents, and words that disclose them."""
+    """Mail and network addresses, card and phone numbers in all documents, words that disclose them, and the texts without."""
     found = disclosure.find_disclosures(_table(spark, folder, "documents").select("doc_id", "text"))
-    return _digest(found, list(disclosure.KINDS))
+    return _digest(found, list(disclosure.KINDS), disclosure.sanitised("text", "findings").alias("sanitised"))
 
 
 def nearest_by_product(spark: SparkSession, folder: str) -> DataFrame:

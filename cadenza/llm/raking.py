@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cadenza.llm.rows import packed, unpacked
 from cadenza.llm.words import mix as scramble
 from cadenza.llm.words import slices, split_words, word_hashes
 from cadenza.workspace import run_folder
@@ -156,7 +157,7 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = Non
     ``docs`` has ``doc_id``, ``text``, ``source`` and ``lang`` and may have more columns, which are kept. ``targets``
     gives shares per value of a margin; a margin that it lacks gets softened shares, and values
     without a target are left out of the sample. A null source or language is a value of its own,
-    "". Adds ``topic``, ``n_tokens`` (words), ``probability`` and ``selected``. The choice depends on id, text and
+    "". Adds ``topic``, ``n_tokens`` (words), ``probability`` and ``selected``, which replace columns of these names. The choice depends on id, text and
     ``seed`` only, so repeated rows stay or go together. Documents without words are kept: they
     change no share.
     """
@@ -172,7 +173,7 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = Non
 
     drawn = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
     known = docs.select(
-        F.struct("*").alias("row"),
+        packed(docs),
         F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"),
         F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"),
         described("text").alias("told"),
@@ -198,7 +199,8 @@ def mix(docs: DataFrame, targets: Mapping[str, Mapping[str, float]] | None = Non
         weights = rake_table(cells, targets or {}, size)
     out = known.join(weights, list(MARGINS), "left")
     chance = F.when(F.col("n_tokens") == 0, F.lit(1.0)).otherwise(F.coalesce("probability", F.lit(0.0)))
-    return out.select("row.*", "topic", "n_tokens", chance.alias("probability"), (F.col("drawn") < chance).alias("selected"))
+    others = unpacked(docs, "topic", "n_tokens", "probability", "selected")
+    return out.select(*others, "topic", "n_tokens", chance.alias("probability"), (F.col("drawn") < chance).alias("selected"))
 
 
 def _cell_chances(cells: list, targets: Mapping[str, Mapping[str, float]], size: float) -> list[tuple]:

@@ -15,18 +15,23 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cadenza.llm.rows import packed, unpacked
 from cadenza.workspace import checkpoint_root
 
 
 @dataclass(frozen=True)
 class Rule:
-    """What to look for. Matches are leftmost and do not overlap; those with a short ``group`` are dropped."""
+    """What to look for. Matches are leftmost and do not overlap; those with a short ``group`` are dropped.
+
+    A text can only hold a finding if ``hint`` matches it; that spares most texts the search for places.
+    """
 
     name: str
     version: int
     pattern: str
     group: int
     least: int
+    hint: str | None = None
 
     @property
     def key(self) -> str:
@@ -35,12 +40,10 @@ class Rule:
 
 #: In the order in which findings at the same place are listed.
 RULES = (
-    Rule("assign", 1, r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
-    Rule("access", 1, r"AKIA[A-Z0-9]+", 0, 16),
-    Rule("hex", 1, r"[0-9a-f]+", 0, 32),
+    Rule("assign", 1, r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8, r"(?i)(password|passwd|secret|token|api_?key)"),
+    Rule("access", 1, r"AKIA[A-Z0-9]+", 0, 16, r"AKIA[A-Z0-9]{12}"),
+    Rule("hex", 1, r"[0-9a-f]+", 0, 32, r"[0-9a-f]{32}"),
 )
-#: A text can only hold a finding if this matches; it spares most texts the search for places.
-HINTS = {"assign": r"(?i)(password|passwd|secret|token|api_?key)", "access": r"AKIA[A-Z0-9]{12}", "hex": r"[0-9a-f]{32}"}
 SPANS = "array<struct<start:bigint,end:bigint>>"
 
 
@@ -64,7 +67,7 @@ def spans(text: Column, rule: Rule) -> Column:
         return F.struct(end.alias("at"), F.when(part["value"] >= rule.least, F.concat(seen["found"], new)).otherwise(seen["found"]).alias("found"))
 
     found = F.aggregate(parts, start, add, lambda x: x["found"])
-    return F.when(text.rlike(HINTS.get(rule.name, rule.pattern)), found).otherwise(F.array().cast(SPANS))
+    return F.when(text.rlike(rule.hint or rule.pattern), found).otherwise(F.array().cast(SPANS))
 
 
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
@@ -98,6 +101,8 @@ def scan_unseen(texts: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
 def find_secrets(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """All columns of ``versions`` and ``findings``: kind, start and end of each secret in its ``text``.
 
+    A column ``findings`` of the table itself is replaced.
+
     ``versions`` has ``text`` and may hold any number of rows per document or path, also equal ones. A
     null text counts as empty. ``ledger`` is a folder that may have been used before. Findings are
     ordered by start, then by the order of ``rules``.
@@ -109,7 +114,7 @@ def find_secrets(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RUL
     each = read_ledger(versions.sparkSession, ledger).where(F.col("rule").isin([x.key for x in rules])).select("blob", "rule", place)
     one = F.struct("span.start", order.alias("order"), F.split_part("rule", F.lit(":"), F.lit(1)).alias("kind"), "span.end")
     by_blob = each.groupBy("blob").agg(F.array_sort(F.collect_set(one)).alias("findings"))
-    named = versions.select(F.struct("*").alias("row"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("blob"))
+    named = versions.select(packed(versions), F.sha2(F.coalesce("text", F.lit("")), 256).alias("blob"))
     shown = F.transform("findings", lambda x: F.struct(x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end")))
     empty = F.array().cast("array<struct<kind:string,start:bigint,end:bigint>>")
-    return named.join(by_blob, "blob", "left").select("row.*", F.coalesce(shown, empty).alias("findings"))
+    return named.join(by_blob, "blob", "left").select(*unpacked(versions, "findings"), F.coalesce(shown, empty).alias("findings"))

@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, folder of tables) and returns the documents it keeps, or at the end the
-packed sequences. ``run`` writes every stage's result as Parquet and reads it back for the next one.
+packed sequences. ``run`` writes every stage's result as Parquet and reads it back for the next one. Columns other
+than those of documents pass through, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -14,9 +15,14 @@ from cadenza.llm.shipping import ship_package
 from cadenza.workspace import run_folder
 
 
+def _carried(docs: DataFrame) -> DataFrame:
+    """What the operators work on, with the whole document beside it, so that no column meets one of theirs."""
+    return docs.select(F.struct("*").alias("document"), "doc_id", "text", "source", "lang")
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the quality model expects to be good."""
-    return queries.graded(spark, folder, docs).where("kept").select(*docs.columns)
+    """Documents that the quality model expects to be good; null and empty texts are graded like any other."""
+    return queries.graded(spark, folder, _carried(docs)).where("kept").select("document.*")
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -38,7 +44,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """A sample in which sources, languages and topics have their target shares."""
     ship_package(spark)
-    return raking.mix(docs).where("selected").select(*docs.columns)
+    return raking.mix(_carried(docs)).where("selected").select("document.*")
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

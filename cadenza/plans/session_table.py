@@ -55,7 +55,7 @@ def _of(rows: DataFrame, listeners: DataFrame, how: str) -> DataFrame:
 def refresh_batch(table: SessionTable, batch: DataFrame, batch_id: int, spec: SessionSpec = SessionSpec()) -> None:
     """Add the plays of one batch of files to the history and renew the sessions of their listeners."""
     spark = batch.sparkSession
-    finish_replacement(spark, table.sessions)
+    finish_replacement(spark, table.sessions, batch_id)
     new = f"{table.history}/batch={batch_id}"
     plays = batch.select(*PLAYS_COLUMNS, bucket_of("user_id").alias("bucket"))
     plays.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(new)
@@ -69,7 +69,7 @@ def refresh_batch(table: SessionTable, batch: DataFrame, batch_id: int, spec: Se
         stored = read_if_written(spark, table.sessions)
         if stored is not None:
             renewed = renewed.unionByName(_of(stored.where(F.col("bucket").isin(buckets)), listeners, "left_anti"))
-        replace_buckets(renewed, table.sessions)
+        replace_buckets(renewed, table.sessions, batch_id)
     listeners.unpersist()
 
 

@@ -21,13 +21,16 @@ def bucket_of(key: str) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int")
 
 
-def finish_replacement(spark: SparkSession, table: str) -> None:
-    """Put a complete copy in place that an earlier run has not; does nothing otherwise."""
+def finish_replacement(spark: SparkSession, table: str, repeated: int | None = None) -> None:
+    """Put a complete copy in place that an earlier run has not, or that belongs to a ``repeated`` batch.
+
+    The copy is always that of the last replacement, so putting it in place again does no harm.
+    """
     if not is_complete(spark, f"{table}_staging/rows"):
         return
     staged = spark.read.parquet(f"{table}_staging/rows")
     copy, done = staged.select("_copy").first(), read_if_written(spark, f"{table}_staging/done")
-    if copy is None or (done is not None and done.first() == copy):
+    if copy is None or (done is not None and done.first() == copy and copy[0].split(":")[0] != str(repeated)):
         return
     (
         staged.drop("_copy")
@@ -39,7 +42,7 @@ def finish_replacement(spark: SparkSession, table: str) -> None:
     spark.createDataFrame([copy], "_copy string").write.mode("overwrite").parquet(f"{table}_staging/done")
 
 
-def replace_buckets(rows: DataFrame, table: str) -> None:
+def replace_buckets(rows: DataFrame, table: str, batch_id: int) -> None:
     """Make ``rows`` the whole content of every ``bucket`` that they have in the Parquet table ``table``."""
-    rows.withColumn("_copy", F.lit(uuid.uuid4().hex)).write.mode("overwrite").parquet(f"{table}_staging/rows")
+    rows.withColumn("_copy", F.lit(f"{batch_id}:{uuid.uuid4().hex}")).write.mode("overwrite").parquet(f"{table}_staging/rows")
     finish_replacement(rows.sparkSession, table)

@@ -35,19 +35,19 @@ def merge_deliveries(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def upsert_batch(store_path: str, batch: DataFrame) -> None:
+def upsert_batch(store_path: str, batch: DataFrame, batch_id: int) -> None:
     """Apply one batch of feed records to the store at ``store_path``.
 
     Batches may come again and in any order, as merging one that is already there changes nothing.
     """
     spark = batch.sparkSession
-    finish_replacement(spark, store_path)
+    finish_replacement(spark, store_path, batch_id)
     incoming = deliveries_by_play(batch).persist()
     merged, stored = incoming, read_if_written(spark, store_path)
     if stored is not None:
         touched = incoming.select("bucket").distinct()
         merged = merge_deliveries(stored.join(F.broadcast(touched), "bucket", "left_semi"), incoming)
-    replace_buckets(merged, store_path)
+    replace_buckets(merged, store_path, batch_id)
     incoming.unpersist()
 
 
@@ -55,7 +55,7 @@ def run_store_job(spark: SparkSession, source: str, store_path: str, checkpoint:
     """Stream the feed into the store, one upsert per micro-batch, until the landed feed is done."""
     query = (
         read_feed_stream(spark, source, files_per_batch)
-        .writeStream.foreachBatch(lambda df, batch_id: upsert_batch(store_path, df))
+        .writeStream.foreachBatch(lambda df, batch_id: upsert_batch(store_path, df, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -89,11 +89,12 @@ def test_upsert_is_idempotent(spark, odd, scratch_dir):
     feed = read_table(spark, odd, "listen_feed")
     first, second = feed.where(F.col("feed_offset") % 2 == 0), feed.where(F.col("feed_offset") % 2 == 1)
     path = os.path.join(scratch_dir, "store")
-    upsert_batch(path, first)
-    upsert_batch(path, second)
+    upsert_batch(path, first, 0)
+    upsert_batch(path, second, 1)
     once = rows_of_spark(read_store(spark, path))
-    upsert_batch(path, second)
-    upsert_batch(path, first)
+    upsert_batch(path, second, 1)
+    upsert_batch(path, first, 2)
+    upsert_batch(path, first, 0)
     assert sorted(rows_of_spark(read_store(spark, path)), key=str) == sorted(once, key=str)
     assert_same(read_store(spark, path), duck(odd), feed_analyses.MERGE_FEED_INTO_STORE_SQL)
 
@@ -109,10 +110,10 @@ def test_a_new_checkpoint_repeats_the_feed_without_harm(spark, odd, scratch_dir)
 def test_a_stop_while_buckets_are_replaced_loses_nothing(spark, scratch_dir, monkeypatch):
     table = f"{scratch_dir}/table"
     rows = lambda first, n: spark.range(first, first + n).withColumn("bucket", (F.col("id") % 4).cast("int"))
-    replace_buckets(rows(0, 8), table)
+    replace_buckets(rows(0, 8), table, 0)
     with monkeypatch.context() as stopped:
         stopped.setattr(buckets, "finish_replacement", lambda *_: None)
-        replace_buckets(rows(100, 2), table)
+        replace_buckets(rows(100, 2), table, 1)
     shutil.rmtree(f"{table}/bucket=1")  # cut off after the old files went
     finish_replacement(spark, table)
     assert sorted(r.id for r in spark.read.parquet(table).collect()) == [2, 3, 6, 7, 100, 101]

@@ -30,10 +30,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
     """A Parquet table, or None where nothing has been written yet. Any other failure is raised."""
+    if not exists(spark, path):
+        return None
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":  # a folder without any file yet
             raise
         return None
 

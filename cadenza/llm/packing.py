@@ -7,7 +7,11 @@ the size of the corpus. The search for a packing works on that table alone and r
 
 from __future__ import annotations
 
+import heapq
+from bisect import bisect_left
 from collections.abc import Iterator
+from dataclasses import dataclass
+from operator import neg
 
 import numpy as np
 import pyarrow as pa
@@ -19,51 +23,80 @@ from cadenza.llm.tokenizing import TEXT_BYTES, encoder
 from cadenza.llm.words import slices
 from cadenza.workspace import run_folder
 
-#: Bin completion looks at so many partial fillings for one sequence, and tries so many
-#: other fillings in all, before it keeps the best packing found.
-FILL_STEPS, OTHER_FILLINGS = 4_000, 12
+#: The search looks at so many partial fillings for one sequence, and in each pass changes so many
+#: sequences before it keeps the best packing found.
+FILLING_STEPS, SEARCH_STEPS = 2_000, 1_000
+#: Passes of the search: up to this waste, fillings with longer pieces come before tighter ones with shorter
+#: pieces, which leaves more short pieces for the sequences that are completed last.
+EVEN_UP_TO = (0, 4, 8, 10)
 #: (partition, length) counts are broadcast up to this number of rows, about 50 MB.
 BROADCAST_COUNTS = 1_000_000
 PIECE = "doc_id long, piece int, start long, length long, tokens binary, part int, nth long"
 
 
-def fillings(counts: np.ndarray, space: int) -> list[tuple[int, tuple[int, ...]]]:
-    """Undominated ways to fill ``space`` from the lengths that ``counts`` still has, best first.
+def _with_copies(sums: int, x: int, copies: int) -> int:
+    """All numbers (bits) that arise from ``sums`` by adding ``x`` up to ``copies`` times."""
+    step = 1
+    while copies > 0:
+        step = min(step, copies)
+        sums |= sums << step * x
+        copies, step = copies - step, 2 * step
+    return sums
 
-    Returns (waste, lengths). A depth-first search takes longer lengths first and starts from the
-    best-fit filling as incumbent. A branch is cut when even its best end would waste more than
-    the incumbent. One length that fills the space exactly dominates every other filling.
+
+def _dominated(used: tuple[int, ...], waste: int, free: list[int], there: int) -> bool:
+    """Whether one free length could take the place of some of ``used``, or of none, and fill as much or more.
+
+    What it replaces fits wherever the longer piece would have gone, so no packing needs this filling.
+    """
+    one = several = 0
+    for x in used:
+        several |= (several | one) << x
+        one |= 1 << x
+        if used.count(x) == free[x]:
+            there &= ~(1 << x)
+    better = _with_copies(several, 1, waste)
+    if waste:
+        better |= _with_copies((one | 1) << 1, 1, waste - 1)
+    return bool(better & there)
+
+
+def fillings(free: list[int], space: int, most: int, even: int = 0) -> Iterator[tuple[int, tuple[int, ...]]]:
+    """Undominated ways to fill ``space`` from ``free[x]`` pieces of each length ``x``: (waste, lengths).
+
+    No filling wastes more than ``most``. Those that waste ``even`` or less come first, longest lengths
+    before shorter ones, then the others by their waste. Sums that the lengths cannot add up to are never tried.
     """
-    if space == 0 or counts[space]:
-        return [(0, (space,) if space else ())]
-    there = np.flatnonzero(counts[: space + 1])
-    if not len(there):
-        return [(space, ())]
-    found: dict[tuple[int, ...], int] = {}
-    best, steps = space, 1
-    lengths, free = there[::-1].tolist(), counts.tolist()
-    used: list[int] = []
-    # For each piece placed so far, and at last the next one: the first length to try, the space left, whether any fitted.
-    levels = [(0, space, False)]
-    while levels:
-        at, left, fitted = levels.pop()
-        while at < len(lengths) and (lengths[at] > left or not free[lengths[at]]):
-            at = at + 1 if left >= lengths[-1] else len(lengths)
-        if at < len(lengths):
-            x = lengths[at]
-            levels += [(at + 1, left, True), (at, left - x, False)]
-            used.append(x)
-            free[x] -= 1
+    lengths = [x for x in range(space, 0, -1) if free[x]]
+    inside, sums = (1 << space + 1) - 1, [1]
+    for x in reversed(lengths):
+        sums.append(_with_copies(sums[-1], x, min(free[x], space // x)) & inside)
+    sums.reverse()  # sums[i]: what lengths[i:] can add up to
+    there, steps = sum(1 << x for x in lengths), 0
+
+    def wasting(waste: int) -> Iterator[tuple[int, tuple[int, ...]]]:
+        nonlocal steps
+        levels = [(0, space - waste, ())] if sums[0] >> space - waste & 1 else []
+        while levels and steps < FILLING_STEPS:
+            i, rest, used = levels.pop()
             steps += 1
-            continue
-        if not fitted and left <= best:
-            best = left
-            found[tuple(used)] = left
-        if best == 0 or steps > FILL_STEPS:
-            break
-        if used:
-            free[used.pop()] += 1
-    return sorted(((waste, used) for used, waste in found.items()), key=lambda x: (x[0], [-y for y in x[1]]))[:8]
+            if not rest:
+                if not _dominated(used, waste, free, there):
+                    yield waste, used
+                continue
+            i = max(i, bisect_left(lengths, -rest, key=neg))
+            while True:
+                x = lengths[i]
+                times = [k for k in range(min(free[x], rest // x) + 1) if sums[i + 1] >> rest - k * x & 1]
+                i += 1
+                if times[-1]:
+                    break
+            levels += [(i, rest - k * x, used + (x,) * k) for k in times]
+
+    most = min(most, space)
+    yield from heapq.merge(*map(wasting, range(min(even, most) + 1)), key=lambda way: [-x for x in way[1]])
+    for waste in range(even + 1, most + 1):
+        yield from wasting(waste)
 
 
 def lower_bound(counts: np.ndarray) -> int:
@@ -81,45 +114,88 @@ def lower_bound(counts: np.ndarray) -> int:
     return best
 
 
+@dataclass
+class _Step:
+    """Sequences that share a pattern around the longest piece left, and the other ways to fill them."""
+
+    longest: int
+    ways: Iterator[tuple[int, tuple[int, ...]]]
+    tried: frozenset[tuple[int, ...]]
+    repeats: int = 0
+    pattern: tuple[int, ...] = ()
+    waste: int = 0
+
+
+def _search(counts: np.ndarray, most: int, enough: int, even: int) -> tuple[list[tuple[int, tuple[int, ...]]] | None, bool]:
+    """Branch and bound for a packing of at most ``most`` sequences; stops at ``enough`` or after ``SEARCH_STEPS``.
+
+    Each step completes a sequence around the longest piece left and repeats the pattern while the lengths
+    last. A branch ends once its waste alone rules out a better packing; then the last sequence is taken back
+    and filled in another way. Returns the best packing, if any, and whether all others were ruled out.
+    """
+    capacity = len(counts) - 1
+    spare = -int(counts @ np.arange(capacity + 1))  # less what is wasted so far; with most * capacity, what may still be
+    left, path, made, best = counts.tolist(), [], 0, None
+    longest, tried = capacity, frozenset()
+    budget = SEARCH_STEPS
+
+    def place(step: _Step, repeats: int) -> None:
+        nonlocal made, spare
+        for x in step.pattern:
+            left[x] -= repeats
+        step.repeats += repeats
+        made += repeats
+        spare -= repeats * step.waste
+
+    while True:
+        while longest and not left[longest]:
+            longest, tried = longest - 1, frozenset()
+        if not longest:
+            best, most = [(x.repeats, x.pattern) for x in path], made - 1
+            if made <= enough:
+                return best, True
+        elif most * capacity + spare >= 0:
+            free = left.copy()
+            free[longest] -= 1
+            path.append(_Step(longest, fillings(free, capacity - longest, most * capacity + spare, even), tried))
+        if budget < 0:
+            return best, False
+        while path:
+            step = path[-1]
+            if step.repeats:
+                place(step, -1)
+                budget -= 1
+                step.tried |= {step.pattern}
+                if step.repeats:
+                    break
+            slack = most * capacity + spare
+            untried = (x for x in step.ways if x[0] <= slack and (step.longest, *x[1]) not in step.tried)
+            step.waste, used = next(untried, (0, None))
+            if used is not None:
+                step.pattern = (step.longest, *used)
+                repeats = min(left[x] // step.pattern.count(x) for x in step.pattern)
+                place(step, min(repeats, slack // step.waste) if step.waste else repeats)
+                break
+            path.pop()
+        if not path:
+            return best, True
+        longest, tried = path[-1].longest, path[-1].tried
+
+
 def plan_sequences(counts: np.ndarray) -> list[tuple[int, tuple[int, ...]]]:
-    """Patterns (repeats, lengths) that place ``counts[x]`` pieces of every length ``x``.
+    """Patterns (repeats, lengths) that place ``counts[x]`` pieces of every length ``x`` in few sequences.
 
-    Branch and bound over whole sequences: each step completes a sequence around the longest
-    piece left and repeats that pattern while the lengths last. When the result misses the lower
-    bound, other fillings are tried at the steps that wasted most; a branch ends once its waste
-    alone rules out a better packing.
+    Searches with each order of fillings in turn, from the best packing so far as the one to beat, until
+    it meets the lower bound or no better packing is left.
     """
-    capacity, bound = len(counts) - 1, lower_bound(counts)
-    total = int(counts @ np.arange(capacity + 1))
-
-    def complete(choices: dict[int, int], most: int) -> list[tuple[int, tuple[int, ...], int]] | None:
-        left, out, wasted = counts.copy(), [], 0
-        while left.any():
-            longest = int(np.flatnonzero(left)[-1])
-            left[longest] -= 1
-            ways = fillings(left, capacity - longest)
-            left[longest] += 1
-            waste, used = ways[min(choices.get(len(out), 0), len(ways) - 1)]
-            pattern = (longest, *used)
-            kinds, times = np.unique(pattern, return_counts=True)
-            repeats = int((left[kinds] // times).min())
-            left[kinds] -= times * repeats
-            out.append((repeats, pattern, len(ways)))
-            wasted += waste * repeats
-            if total + wasted > most * capacity:
-                return None
-        return out
-
-    best = complete({}, int(counts.sum()))
-    size = sum(x[0] for x in best)
-    open_steps = sorted((i for i, x in enumerate(best) if x[2] > 1), key=lambda i: -best[i][0])
-    for i in open_steps[:OTHER_FILLINGS]:
-        if size == bound:
+    enough, best, most = lower_bound(counts), [], int(counts.sum())
+    for even in EVEN_UP_TO:
+        found, finished = _search(counts, most, enough, even)
+        if found:
+            best, most = found, sum(repeats for repeats, _ in found) - 1
+        if finished or most < enough:
             break
-        other = complete({i: 1}, size - 1)
-        if other and sum(x[0] for x in other) < size:
-            best, size = other, sum(x[0] for x in other)
-    return [x[:2] for x in best]
+    return best
 
 
 def pieces_of(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:

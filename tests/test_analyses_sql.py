@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cadenza.plans import audience, basics, play_analyses, quality, session_analyses, session_patterns
+from cadenza.plans import audience, basics, erasure, play_analyses, quality, royalties, session_analyses, session_patterns
 from tests.support import assert_same, duck
 
 # (module, analysis, rows come in a defined order)
@@ -18,6 +18,8 @@ CASES = [
     (audience, "monthly_audience_cube", False),
     (audience, "listener_churn", False),
     (audience, "peak_concurrent_sessions", False),
+    (royalties, "monthly_royalty_split", False),
+    (erasure, "erase_listeners", False),
     (session_analyses, "longest_session_per_user", False),
     (session_analyses, "session_size_histogram", False),
     (session_analyses, "session_gap_sweep", False),

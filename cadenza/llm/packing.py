@@ -25,7 +25,7 @@ from cadenza.workspace import run_folder
 
 #: The search looks at so many partial fillings for one sequence, and in each pass changes so many
 #: sequences before it keeps the best packing found.
-FILLING_STEPS, SEARCH_STEPS = 2_000, 1_000
+FILLING_STEPS, SEARCH_STEPS = 200, 1_000
 #: Passes of the search: up to this waste, fillings with longer pieces come before tighter ones with shorter
 #: pieces, which leaves more short pieces for the sequences that are completed last.
 EVEN_UP_TO = (0, 4, 8, 10)

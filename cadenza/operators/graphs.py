@@ -7,9 +7,10 @@ and bring only scalars (a convergence measure) back to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.functions.ranking import top_k_per_group
 from cadenza.workspace import checkpoint_root
 
 CHECKPOINT_EVERY = 10
@@ -116,3 +117,70 @@ def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:
 
 def _fingerprint(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.expr("bit_xor(xxhash64(u, v))")).first())
+
+
+# Each basket links its items to so many of its most widespread ones.
+HUBS = 4
+
+
+def shared_basket_components(items: DataFrame, basket: str, item: str, at_least: int, hubs: int = HUBS) -> DataFrame:
+    """Connected components of items, two of which are linked when ``at_least`` baskets hold both.
+
+    ``items`` has distinct (basket, item) rows. Returns ``v, label``, the label being the least item of the component.
+    Most links join what others have joined already, so only some of them are looked for:
+
+    1. Items are paired with the ``hubs`` most widespread items of their baskets. Pairs that occur often enough are
+       links and form first components, usually nearly all there is.
+    2. Further links matter only between these components. Baskets within one component have none. Of the baskets that
+       such a link shares, one at least is not among the ``at_least - 1`` largest of its item in the smaller component.
+       So partners come from that item's other baskets, and the largest are only looked up for them.
+    """
+    rows = items.select(F.col(basket).alias("basket"), F.col(item).alias("v"))
+    spread = rows.groupBy("v").agg(F.count(F.lit(1)).alias("spread"))
+    rows = rows.join(spread.where(F.col("spread") >= at_least), "v").persist()
+    widest = top_k_per_group(rows, ["basket"], [F.col("spread").desc(), F.col("v")], hubs)
+    links = (
+        rows.select("basket", F.col("v").alias("a"))
+        .join(widest.select("basket", F.col("v").alias("b")), "basket")
+        .where(F.col("a") != F.col("b"))
+    )
+    first = connected_components(_often(links.withColumn("n", F.lit(1)), at_least), spread).checkpoint()
+
+    sizes = first.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    place = first.join(sizes, "label").select("v", F.struct("size", "label").alias("place"))
+    placed = rows.select("basket", "v").join(place, "v")
+    baskets = placed.groupBy("basket").agg(
+        F.count(F.lit(1)).alias("n_items"), F.min("place").alias("least"), F.max("place").alias("top")
+    )
+    mixed = placed.join(baskets.where(F.col("least") < F.col("top")), "basket").persist()
+    by_size = Window.partitionBy("v").orderBy(F.col("n_items").desc(), "basket")
+    smaller = mixed.where(F.col("place") < F.col("top")).select(
+        "basket", F.col("v").alias("a"), F.col("place").alias("place_a"), F.row_number().over(by_size).alias("nth")
+    ).persist()
+    partners = mixed.select("basket", F.col("v").alias("b"), F.col("place").alias("place_b"))
+    found = (
+        smaller.where(F.col("nth") >= at_least)
+        .join(partners, "basket")
+        .where(F.col("place_a") < F.col("place_b"))
+        .groupBy("a", "b")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .persist()
+    )
+    largest = smaller.where(F.col("nth") < at_least).select("basket", "a")
+    looked_up = found.select("a", "b").join(largest, "a").join(partners.select("basket", "b"), ["basket", "b"])
+    further = _often(found.unionByName(looked_up.select("a", "b", F.lit(1).alias("n"))), at_least)
+    label_of = lambda end: first.select(F.col("v").alias(end), F.col("label").alias(f"label_{end}"))
+    between = further.join(label_of("a"), "a").join(label_of("b"), "b")
+    joined = connected_components(
+        between.select(F.col("label_a").alias("a"), F.col("label_b").alias("b")), first.select(F.col("label").alias("v"))
+    )
+    for kept in (found, smaller, mixed, rows):
+        kept.unpersist()
+    return first.join(joined.select(F.col("v").alias("label"), F.col("label").alias("root")), "label").select(
+        "v", F.col("root").alias("label")
+    )
+
+
+def _often(pairs: DataFrame, at_least: int) -> DataFrame:
+    """The pairs ``a, b`` whose ``n`` add up to ``at_least``."""
+    return pairs.groupBy("a", "b").agg(F.sum("n").alias("n")).where(F.col("n") >= at_least).select("a", "b")

@@ -295,5 +295,5 @@ FROM ranked r JOIN counts c USING (play_uid) WHERE r.rn = 1"""
 def merge_feed_into_store(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the feed into a play store keyed by play_uid (latest delivery, delivery count)."""
     root = run_folder(spark, "play_store")
-    run_store_job(spark, table_path(folder, "listen_feed"), f"{root}/store", f"{root}/_checkpoint")
+    run_store_job(spark, table_path(folder, "listen_feed"), f"{root}/store", f"{root}/_checkpoint", files_per_batch=None)
     return read_store(spark, f"{root}/store")

@@ -43,6 +43,9 @@ def finish_replacement(spark: SparkSession, table: str, repeated: int | None = N
 
 
 def replace_buckets(rows: DataFrame, table: str, batch_id: int) -> None:
-    """Make ``rows`` the whole content of every ``bucket`` that they have in the Parquet table ``table``."""
-    rows.withColumn("_copy", F.lit(f"{batch_id}:{uuid.uuid4().hex}")).write.mode("overwrite").parquet(f"{table}_staging/rows")
+    """Make ``rows`` the whole content of every ``bucket`` that they have in the Parquet table ``table``.
+
+    Rows are gathered by bucket first, or every task would write a small file into each bucket.
+    """
+    rows.repartition("bucket").withColumn("_copy", F.lit(f"{batch_id}:{uuid.uuid4().hex}")).write.mode("overwrite").parquet(f"{table}_staging/rows")
     finish_replacement(rows.sparkSession, table)

@@ -46,6 +46,8 @@ POSITION = ["feed_partition", "feed_offset"]
 LATE_AFTER_SECONDS = 24 * 3600
 # Files count as new whatever their modification time; by default a stream skips those a week older than the newest.
 ANY_AGE = "36500d"
+# Every batch has a fixed cost, so a backlog of many small files is taken in batches of this size.
+BATCH_BYTES = 256 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -69,11 +71,15 @@ def source_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """The feed as a stream of Parquet files, taken in file order."""
+def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None = 1) -> DataFrame:
+    """The feed as a stream of Parquet files, taken in file order.
+
+    A batch takes ``files_per_batch`` files, or with None as many as make up ``BATCH_BYTES``.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
     return (
         spark.readStream.schema(FEED_SCHEMA)
-        .option("maxFilesPerTrigger", str(files_per_batch))
+        .option(*limit)
         .option("maxFileAge", ANY_AGE)
         .parquet(source_path(spark, path))
     )

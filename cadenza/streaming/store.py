@@ -51,8 +51,12 @@ def upsert_batch(store_path: str, batch: DataFrame, batch_id: int) -> None:
     incoming.unpersist()
 
 
-def run_store_job(spark: SparkSession, source: str, store_path: str, checkpoint: str, files_per_batch: int = 1) -> None:
-    """Stream the feed into the store, one upsert per micro-batch, until the landed feed is done."""
+def run_store_job(spark: SparkSession, source: str, store_path: str, checkpoint: str, files_per_batch: int | None = 1) -> None:
+    """Stream the feed into the store, one upsert per micro-batch, until the landed feed is done.
+
+    An upsert reads and writes the buckets it touches whole, so a long feed is best taken in large batches
+    (``files_per_batch=None``).
+    """
     query = (
         read_feed_stream(spark, source, files_per_batch)
         .writeStream.foreachBatch(lambda df, batch_id: upsert_batch(store_path, df, batch_id))

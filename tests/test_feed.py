@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import shutil
 from datetime import datetime
@@ -119,6 +120,18 @@ def test_a_stop_while_buckets_are_replaced_loses_nothing(spark, scratch_dir, mon
     assert sorted(r.id for r in spark.read.parquet(table).collect()) == [2, 3, 6, 7, 100, 101]
 
 
+@pytest.mark.parametrize("name", ["merge_feed_into_store"])
+def test_small_files_share_a_batch(spark, odd, scratch_dir, monkeypatch, name):
+    _land_in_parts(spark, odd, f"{scratch_dir}/parts", 5)
+    os.makedirs(f"{scratch_dir}/listen_feed.parquet")
+    for file in glob.glob(f"{scratch_dir}/parts/*/*.parquet"):
+        os.link(file, f"{scratch_dir}/listen_feed.parquet/{os.path.basename(file)}")
+    monkeypatch.setattr(feed_analyses, "run_folder", lambda *_: f"{scratch_dir}/run")
+    assert_same(getattr(feed_analyses, name)(spark, scratch_dir), duck(odd), getattr(feed_analyses, name.upper() + "_SQL"))
+    offsets = glob.glob(f"{scratch_dir}/run*/**/sources/0/[0-9]*", recursive=True)
+    assert len(offsets) == 1  # the source has given out all files at once
+
+
 def test_merge_of_summaries_is_order_free(spark, odd):
     feed = read_table(spark, odd, "listen_feed")
     a, b = deliveries_by_play(feed.where(F.col("feed_partition") < 4)), deliveries_by_play(feed)

@@ -197,7 +197,7 @@ HAVING epoch_us((SELECT latest FROM clock)) >= (max(sec) + 86400 + 1201) * 10000
 def stream_feed_sessions_state(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions of the live feed that are complete by its end, each emitted once by a stateful stream."""
     target = run_folder(spark, "complete_sessions")
-    start_session_job(spark, table_path(folder, "listen_feed"), target).awaitTermination()
+    start_session_job(spark, table_path(folder, "listen_feed"), target, files_per_batch=None).awaitTermination()
     return spark.read.parquet(target)
 
 

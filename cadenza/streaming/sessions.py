@@ -86,7 +86,7 @@ def complete_sessions(feed: DataFrame, gap_seconds: int = 1200, late_after: int
     return found.select("user_id", F.timestamp_micros("session_start").alias("session_start"), F.timestamp_micros("session_end").alias("session_end"), "plays")
 
 
-def start_session_job(spark: SparkSession, source: str, target: str, files_per_batch: int = 1):
+def start_session_job(spark: SparkSession, source: str, target: str, files_per_batch: int | None = 1):
     """Start appending finished sessions to the Parquet table ``target``; returns the running query.
 
     It takes what has landed in ``source`` and stops. Its checkpoint lies beside the table.

@@ -32,7 +32,7 @@ _DEDUPED = """deduped AS (
 def feed_job(spark: SparkSession, folder: str) -> FeedStore:
     """Run the streaming feed job over the folder's feed into a fresh store and return it."""
     store = FeedStore(run_folder(spark, "feed"))
-    run_feed_job(spark, table_path(folder, "listen_feed"), store)
+    run_feed_job(spark, table_path(folder, "listen_feed"), store, files_per_batch=None)
     return store
 
 

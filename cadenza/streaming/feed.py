@@ -127,7 +127,7 @@ def process_batch(store: FeedStore, batch: DataFrame, batch_id: int) -> None:
     batch.unpersist()
 
 
-def start_feed_job(spark: SparkSession, source: str, store: FeedStore, files_per_batch: int = 1):
+def start_feed_job(spark: SparkSession, source: str, store: FeedStore, files_per_batch: int | None = 1):
     """Start the feed job over what has landed so far; returns the running streaming query."""
     return (
         read_feed_stream(spark, source, files_per_batch)
@@ -138,7 +138,7 @@ def start_feed_job(spark: SparkSession, source: str, store: FeedStore, files_per
     )
 
 
-def run_feed_job(spark: SparkSession, source: str, store: FeedStore, files_per_batch: int = 1) -> None:
+def run_feed_job(spark: SparkSession, source: str, store: FeedStore, files_per_batch: int | None = 1) -> None:
     """Process everything that has landed and stop; rerunning continues where it stopped."""
     start_feed_job(spark, source, store, files_per_batch).awaitTermination()
 

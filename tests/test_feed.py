@@ -120,7 +120,7 @@ def test_a_stop_while_buckets_are_replaced_loses_nothing(spark, scratch_dir, mon
     assert sorted(r.id for r in spark.read.parquet(table).collect()) == [2, 3, 6, 7, 100, 101]
 
 
-@pytest.mark.parametrize("name", ["merge_feed_into_store", "stream_feed_sessions_state", "stream_feed_ingest", "stream_hourly_track_counts"])
+@pytest.mark.parametrize("name", ["merge_feed_into_store", "stream_feed_sessions_state", "stream_feed_ingest", "stream_hourly_track_counts", "stream_late_plays"])
 def test_small_files_share_a_batch(spark, odd, scratch_dir, monkeypatch, name):
     _land_in_parts(spark, odd, f"{scratch_dir}/parts", 5)
     os.makedirs(f"{scratch_dir}/listen_feed.parquet")

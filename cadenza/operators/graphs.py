@@ -40,19 +40,24 @@ def pagerank(
     spark = edges.sparkSession
     checkpoint_root(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-    nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
-    nodes = nodes.repartition(parts, "node").checkpoint()
+    edges = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")).persist()
+    ends = edges.select(F.col("src").alias("name")).union(edges.select(F.col("dst").alias("name"))).distinct()
+    # Every round moves nodes by the thousand, so they travel as numbers; the checkpoint fixes the numbering.
+    names = ends.withColumn("node", F.monotonically_increasing_id()).checkpoint()
+    nodes = names.select("node").repartition(parts, "node").checkpoint()
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node string, score double")
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     transitions = (
         edges.join(out_weight, "src")
-        .select(F.col("src").alias("node"), "dst", (F.col("weight") / F.col("out_w")).alias("p"))
+        .join(names.select(F.col("name").alias("src"), "node"), "src")
+        .join(names.select(F.col("name").alias("dst"), F.col("node").alias("to")), "dst")
+        .select("node", F.col("to").alias("dst"), (F.col("weight") / F.col("out_w")).alias("p"))
         .repartition(parts, "node")
         .checkpoint()
     )
+    edges.unpersist()
     x = nodes.select("node", F.lit(1.0 / n).alias("x"))
     last = x
     for i in range(1, max_iter + 1):
@@ -79,7 +84,7 @@ def pagerank(
     else:
         raise RuntimeError(f"no stable ranks after {max_iter} rounds")
     total = x.agg(F.sum("x")).first()[0]
-    return x.select("node", (F.col("x") / F.lit(total)).alias("score"))
+    return x.join(names, "node").select(F.col("name").alias("node"), (F.col("x") / F.lit(total)).alias("score"))
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.functions.ranking import asc, desc, top_k
+from cadenza.functions.ranking import asc, desc, number_rows, top_k
+from cadenza.workspace import run_folder
 
 START_ITEMS = 64
 GROWTH = 4
@@ -29,38 +30,38 @@ def basket_items(rows: DataFrame, basket: Sequence[str], item: str) -> DataFrame
     return rows.where(F.col(item).isNotNull()).select(*basket, item).distinct()
 
 
-def _pair_counts(items: DataFrame, basket: Sequence[str], item: str, keep: DataFrame) -> DataFrame:
-    kept = items.join(keep, item, "left_semi")
-    a = kept.select(*basket, F.col(item).alias("item_a"))
-    b = kept.select(*basket, F.col(item).alias("item_b"))
-    return (
-        a.join(b, list(basket), "inner")
-        .where(F.col("item_a") < F.col("item_b"))
-        .groupBy("item_a", "item_b")
-        .agg(F.count(F.lit(1)).alias("baskets"))
-    )
-
-
 def top_pairs(items: DataFrame, basket: Sequence[str], item: str, k: int) -> DataFrame:
     """The ``k`` item pairs (item_a < item_b) in most baskets, ties by item_a then item_b.
 
     ``items`` holds distinct (basket, item) rows. Returns ``item_a, item_b, baskets``.
+
+    The rows are worked out once and stored with a number in place of each item, the most frequent first. Every
+    round reads only the items frequent enough for its threshold.
     """
-    basket = list(basket)
-    freq = items.groupBy(item).agg(F.count(F.lit(1)).alias("f")).cache()
+    spark, folder = items.sparkSession, run_folder(items.sparkSession, "pairs")
+    items.select(*basket, item).dropna().write.parquet(f"{folder}/items")
+    rows = spark.read.parquet(f"{folder}/items")
+    freq = number_rows(rows.groupBy(item).agg(F.count(F.lit(1)).alias("f")), [desc("f"), asc(item)], "n")
+    freq.write.parquet(f"{folder}/numbers")
+    freq = spark.read.parquet(f"{folder}/numbers")
+    rows.join(freq, item).select(*basket, "n", "f").write.parquet(f"{folder}/numbered")
+    numbered = spark.read.parquet(f"{folder}/numbered")
     n_items = freq.count()
     want = START_ITEMS
     while True:
-        kth = freq.orderBy(F.col("f").desc()).limit(want).agg(F.min("f")).first()[0]
-        threshold = int(kth) if kth is not None else 1
-        keep = freq.where(F.col("f") >= threshold).select(item)
-        pairs = _pair_counts(items, basket, item, keep).where(F.col("baskets") >= threshold).cache()
+        threshold = freq.where(F.col("n") <= want).agg(F.min("f")).first()[0] or 1
+        together = numbered.where(F.col("f") >= threshold).groupBy(*basket).agg(F.collect_list("n").alias("ns"))
+        a = together.where(F.size("ns") > 1).select(F.explode("ns").alias("a"), "ns")
+        pairs = a.select("a", F.explode("ns").alias("b")).where(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("baskets"))
+        pairs = pairs.where(F.col("baskets") >= threshold).cache()
         if want >= n_items or threshold <= 1 or pairs.count() >= k:
             break
         pairs.unpersist()
         want *= GROWTH
-    freq.unpersist()
-    return top_k(pairs, [desc("baskets"), asc("item_a"), asc("item_b")], k)
+    names = freq.select("n", item)
+    named = pairs.join(names.toDF("a", "x"), "a").join(names.toDF("b", "y"), "b")
+    named = named.select(F.least("x", "y").alias("item_a"), F.greatest("x", "y").alias("item_b"), "baskets")
+    return top_k(named, [desc("baskets"), asc("item_a"), asc("item_b")], k)
 
 
 def frequent_itemsets(baskets: DataFrame, items_col: str, min_count: int, partitions: int | None = None) -> DataFrame:

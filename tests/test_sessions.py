@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cadenza.operators.rankings import top_items_in_top_sessions
-from cadenza.operators.sessions import SessionSpec, session_bounds, sessionize, with_play_time
+from cadenza.operators.sessions import SessionSpec, session_bounds, session_totals_by_gap, sessionize, with_play_time
 from cadenza.plans import session_analyses as sa
 from cadenza.sources.tables import PLAYS_SCHEMA
 from tests.support import assert_same, duck
@@ -123,6 +123,21 @@ def test_sizes_sum_to_rows_and_larger_gap_never_adds_sessions(spark, odd):
     assert counts == sorted(counts, reverse=True)
 
 
+def test_totals_by_gap_equal_the_sessions_and_never_copy_plays(spark, odd):
+    plays = sa.load_plays(spark, odd).select("user_id", "play_time", "timestamp", "track_name")
+    gaps = [1, 20, 59, 60, 720]
+    for chunk in (600, 3600):
+        totals = session_totals_by_gap(plays, gaps, SessionSpec(chunk_seconds=chunk))
+        want = []
+        for gap in gaps:
+            sizes = session_bounds(plays, SessionSpec(gap_minutes=gap))
+            want.append((gap, *sizes.agg(F.count("*"), F.max("track_count"), F.sum("track_count")).first()))
+        assert sorted(tuple(r) for r in totals.collect()) == want
+        # Only the one row of the result is taken apart into a row per gap.
+        assert totals._jdf.queryExecution().optimizedPlan().toString().count("Generate") == 1
+    assert session_totals_by_gap(plays.limit(0), gaps).count() == 0
+
+
 SESSION_QUERIES = [
     ("sessionize_listens", False),
     ("session_sizes", False),

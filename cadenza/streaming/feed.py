@@ -18,6 +18,7 @@ is lost or shown twice across stops.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,11 +86,11 @@ def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None
     )
 
 
-def earliest_deliveries(records: DataFrame) -> DataFrame:
-    """One row per play_uid from its earliest delivery, with ``first_arrived_at``."""
-    first = F.min(F.struct("arrived_at", *POSITION, *CONTENT)).alias("d")
+def earliest_deliveries(records: DataFrame, content: Sequence[str] = CONTENT) -> DataFrame:
+    """One row per play_uid from its earliest delivery, with ``first_arrived_at`` and the columns ``content``."""
+    first = F.min(F.struct("arrived_at", *POSITION, *content)).alias("d")
     return records.groupBy("play_uid").agg(first).select(
-        "play_uid", *[F.col(f"d.{c}").alias(c) for c in CONTENT], F.col("d.arrived_at").alias("first_arrived_at")
+        "play_uid", *[F.col(f"d.{c}").alias(c) for c in content], F.col("d.arrived_at").alias("first_arrived_at")
     )
 
 
@@ -158,9 +159,12 @@ def read_output(spark: SparkSession, store: FeedStore, name: str) -> DataFrame:
     """
     if name == "positions":
         return spark.read.parquet(store.table(name)).drop("batch").dropDuplicates(POSITION)
-    plays = earliest_deliveries(spark.read.parquet(store.table("plays")))
+    plays = spark.read.parquet(store.table("plays"))
+    if name == "plays":
+        return earliest_deliveries(plays)
     if name == "late":
-        late = plays.where(F.col("played_at").isNotNull() & is_late())
+        late = earliest_deliveries(plays, ["user_id", "played_at"]).where(F.col("played_at").isNotNull() & is_late())
         return late.select("play_uid", "user_id", "played_at", "first_arrived_at", delay_seconds().alias("delay_s"))
     windows = {"hourly": ("window_start", 3600, "track_name"), "quarters": ("quarter_start", 900, "track_name"), "active": ("window_start", 3600, "user_id")}
-    return plays if name == "plays" else _counts(plays, *windows[name])
+    start, seconds, key = windows[name]
+    return _counts(earliest_deliveries(plays, ["played_at", key]), start, seconds, key)

@@ -159,3 +159,8 @@ def test_delay_percentiles_rank_error(spark, odd):
             lo = sum(1 for x in values if x < v - 1e-6)
             hi = sum(1 for x in values if x <= v + 1e-6)
             assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+def test_late_plays_carry_only_what_they_report(spark, sf0001):
+    plan = feed_analyses.stream_late_plays(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "played_at" in plan and "track_name" not in plan

@@ -162,5 +162,6 @@ def test_delay_percentiles_rank_error(spark, odd):
 
 
 def test_late_plays_carry_only_what_they_report(spark, sf0001):
-    plan = feed_analyses.stream_late_plays(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
-    assert "played_at" in plan and "track_name" not in plan
+    plan = feed_analyses.stream_late_plays(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    read = plan.split("FileScan parquet [")[1].split("]")[0]
+    assert "played_at" in read and "track_name" not in read

@@ -16,10 +16,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Larger slices of text hold fewer distinct segments for their size.
-TEXT_BYTES = 4 << 20
+#: Larger slices of text hold fewer distinct segments for their size, but take more memory.
+TEXT_BYTES = 2 << 20
 #: So many encoded segments are remembered, about 100 MB; then the half used least is forgotten.
 REMEMBERED = 400_000
+#: So many are encoded in one call: until its ids are taken, each result holds about a kilobyte.
+ENCODED_AT_ONCE = 5_000
 #: A space between white space, or after white space at the end: texts that have one are encoded whole.
 UNCUTTABLE = r"[\x00-\x20\x7f-\x{a0}\pZ]\x20([\x00-\x20\x7f-\x{a0}\pZ]|$)"
 
@@ -75,7 +77,9 @@ class SegmentEncoder:
             self._forget()
         new = [x for x in segments if x not in self.places]
         if new:
-            found = [x.ids for x in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            found = []
+            for i in range(0, len(new), ENCODED_AT_ONCE):
+                found += [x.ids for x in self.tokenizer.encode_batch_fast(new[i : i + ENCODED_AT_ONCE], add_special_tokens=False)]
             lengths = np.fromiter(map(len, found), np.int64, len(found))
             self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, lengths.sum())])
             self.places.update(zip(new, range(len(self.places), len(self.places) + len(new)), strict=True))

@@ -8,12 +8,15 @@ import os
 import random
 import unicodedata
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from cadenza.operators.catalog import match_catalog
 from cadenza.operators.title_sequences import frequent_sequences
+from cadenza.plans import backtest as backtests
 from cadenza.plans.backtest import backtest
-from cadenza.plans.session_analyses import load_plays
+from cadenza.plans.session_analyses import load_plays, load_titles
+from cadenza.plans.session_patterns import transition_counts
 from cadenza.sources.tables import read_table
 
 
@@ -64,6 +67,30 @@ def test_backtest_recommends_only_unheard_titles_and_judges_them_by_hidden_plays
     assert rates == {m: len({r.user_id for r in got if r.model == m and r.hit}) / len(tested) for m in ("popular", "learned")}
 
 
+def test_best_candidates_are_the_unheard_ones_of_highest_score(spark, monkeypatch):
+    monkeypatch.setattr(backtests, "TITLES_AT_ONCE", 7)
+    monkeypatch.setattr(backtests, "SCORES_AT_ONCE", 3)
+    rng = np.random.default_rng(5)
+    titles = {3 * i: rng.integers(-4, 5, 4).astype(float).tolist() for i in range(40)}
+    people = [(u, rng.integers(-4, 5, 4).astype(float).tolist(), *(rng.choice(list(titles), n).tolist() for n in (9, 30))) for u in range(12)]
+    people.append((99, [1.0] * 4, [0, 3], [3, 0, 0]))  # has heard every candidate
+    listeners = spark.createDataFrame(people, "u int, p array<float>, had array<int>, near array<int>")
+    got = backtests.best_candidates(listeners, spark.createDataFrame(list(titles.items()), "id int, features array<float>"), 5).collect()
+    want = set()
+    for u, p, had, near in people:
+        scores = {i: float(np.dot(p, titles[i])) for i in set(near) - set(had)}
+        least = min(sorted(scores.values(), reverse=True)[:5], default=0)
+        want |= {(u, i, x) for i, x in scores.items() if x >= least}
+    assert {tuple(r) for r in got} == want and len(got) == len(want)
+
+
+def test_moves_between_titles_shuffle_the_plays_of_a_session_once(spark, sf0001):
+    plan = transition_counts(load_titles(spark, sf0001))._jdf.queryExecution().executedPlan().toString()
+    by_session = {x.split("hashpartitioning(")[1].split("), ")[0] for x in plan.splitlines() if "hashpartitioning(" in x and "session_id" in x}
+    # The plays by session and hour; one row per hour by session, to find the next hour, and back.
+    assert len(by_session) <= 3, by_session
+
+
 def test_looks_of_a_name_do_not_change_its_match(spark, odd):
     plays, tracks = read_table(spark, odd, "listens").select("user_id", "artist_name", "track_id", "track_name").distinct(), read_table(spark, odd, "tracks")
     disguise = F.udf(lambda s: s and f"\t {unicodedata.normalize('NFD', s)}　", "string")

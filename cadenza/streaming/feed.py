@@ -86,10 +86,18 @@ def read_feed_stream(spark: SparkSession, path: str, files_per_batch: int | None
     )
 
 
+def _together(records: DataFrame, *key: str) -> DataFrame:
+    """Records shuffled by a key that few of them share.
+
+    Merging them before the shuffle as well would sort them twice and leave out next to none.
+    """
+    return records.repartition(*key)
+
+
 def earliest_deliveries(records: DataFrame, content: Sequence[str] = CONTENT) -> DataFrame:
     """One row per play_uid from its earliest delivery, with ``first_arrived_at`` and the columns ``content``."""
     first = F.min(F.struct("arrived_at", *POSITION, *content)).alias("d")
-    return records.groupBy("play_uid").agg(first).select(
+    return _together(records, "play_uid").groupBy("play_uid").agg(first).select(
         "play_uid", *[F.col(f"d.{c}").alias(c) for c in content], F.col("d.arrived_at").alias("first_arrived_at")
     )
 
@@ -119,13 +127,15 @@ def _bucket(seconds: int) -> F.Column:
 
 
 def process_batch(store: FeedStore, batch: DataFrame, batch_id: int) -> None:
-    """Store one micro-batch (idempotent for a given batch id)."""
-    batch = batch.persist()
+    """Store one micro-batch (idempotent for a given batch id).
+
+    The batch's files are read for each table: that takes less time than to keep all columns in memory.
+    """
     first = F.min(F.struct("arrived_at", *POSITION, *CONTENT)).alias("d")
-    stored = {"positions": batch.dropDuplicates(POSITION), "plays": batch.groupBy("play_uid").agg(first).select("play_uid", "d.*")}
+    plays = _together(batch, "play_uid").groupBy("play_uid").agg(first).select("play_uid", "d.*")
+    stored = {"positions": _together(batch, *POSITION).dropDuplicates(POSITION), "plays": plays}
     for name, rows in stored.items():
         rows.write.mode("overwrite").parquet(f"{store.table(name)}/batch={batch_id}")
-    batch.unpersist()
 
 
 def start_feed_job(spark: SparkSession, source: str, store: FeedStore, files_per_batch: int | None = 1):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cadenza.plans import feed_analyses
 from cadenza.sources.tables import read_table
-from cadenza.streaming.feed import FEED_SCHEMA, FeedStore, process_batch, read_output, start_feed_job
+from cadenza.streaming.feed import FEED_SCHEMA, FeedStore, earliest_deliveries, process_batch, read_output, start_feed_job
 from cadenza.streaming import buckets
 from cadenza.streaming.buckets import finish_replacement, replace_buckets
 from cadenza.streaming.store import deliveries_by_play, merge_deliveries, read_store, run_store_job, upsert_batch
@@ -165,3 +165,8 @@ def test_late_plays_carry_only_what_they_report(spark, sf0001):
     plan = feed_analyses.stream_late_plays(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     read = plan.split("FileScan parquet [")[1].split("]")[0]
     assert "played_at" in read and "track_name" not in read
+
+
+def test_deliveries_are_sorted_once_to_find_the_earliest(spark, sf0001):
+    found = earliest_deliveries(read_table(spark, sf0001, "listen_feed"))
+    assert found._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
